@@ -110,3 +110,43 @@ def payload_size(sel: DataFrame) -> DataFrame:
 def raw_samples(sel: DataFrame, n: int = 200) -> DataFrame:
     """The newest ``n`` selected rows, as the dashboard's raw table shows."""
     return sel.orderBy(F.desc("observed_at"), F.desc("id")).limit(n)
+
+
+# Reference SQL (DuckDB) of the dashboard datasets with default parameters.
+SELECTION_SQL = """
+SELECT *, CASE WHEN notes LIKE '%filtered%' THEN approach || '-filtered' ELSE approach END AS display_approach
+FROM (SELECT * FROM benchmark_events WHERE observed_at > TIMESTAMPTZ '2026-03-07 00:00:00+00'
+      ORDER BY observed_at DESC, id DESC LIMIT 200000)
+"""
+
+RECENT_OBSERVATIONS_SQL = f"""
+SELECT id, approach, source_event_id, source_commit_ts, observed_at, latency_ms, payload_bytes, operation, notes,
+       display_approach FROM ({SELECTION_SQL})
+"""
+
+APPROACH_LABELS_SQL = f"""
+SELECT row_number() OVER (ORDER BY display_approach) AS rn, display_approach
+FROM (SELECT DISTINCT display_approach FROM ({SELECTION_SQL}))
+"""
+
+HEADLINE_METRICS_SQL = f"""
+SELECT count(*) AS events_observed, quantile_cont(latency_ms, 0.5) AS median_latency_ms,
+       quantile_cont(latency_ms, 0.95) AS p95_latency_ms FROM ({SELECTION_SQL})
+"""
+
+MEDIAN_LATENCY_SERIES_SQL = f"""
+SELECT time_bucket(INTERVAL 5 SECOND, observed_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS bucket, display_approach,
+       quantile_cont(latency_ms, 0.5) AS median_latency_ms
+FROM ({SELECTION_SQL}) WHERE latency_ms IS NOT NULL GROUP BY ALL
+"""
+
+THROUGHPUT_SERIES_SQL = f"""
+SELECT time_bucket(INTERVAL 5 SECOND, observed_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS bucket, display_approach,
+       count(*) AS events
+FROM ({SELECTION_SQL}) GROUP BY ALL
+"""
+
+PAYLOAD_SIZE_SQL = f"""
+SELECT display_approach, avg(payload_bytes) AS payload_bytes
+FROM ({SELECTION_SQL}) WHERE payload_bytes IS NOT NULL GROUP BY ALL
+"""

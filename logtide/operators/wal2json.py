@@ -165,3 +165,11 @@ def transaction_sizes(log: DataFrame) -> DataFrame:
         .groupBy("changes")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
+
+
+# Reference SQL (DuckDB): message counts per transaction size.
+TRANSACTION_SIZES_SQL = """
+WITH m AS (SELECT stream_id, seq, arg_min(value, observed_at) AS value FROM wal2json_log GROUP BY ALL)
+SELECT CAST(coalesce(json_array_length(json_extract(value, '$.change')), 0) AS INTEGER) AS changes, count(*) AS messages
+FROM m WHERE json_valid(value) AND json_type(value) = 'OBJECT' GROUP BY ALL
+"""
