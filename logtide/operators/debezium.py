@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions import latency_ms, parse_instant, signed_be_bytes
-from logtide.operators.wal2json import first_arrival
+from logtide.operators.wal2json import first_arrival, once
 
 ORDERS_TOPIC = "shopdb.public.orders"
 CUSTOMERS_TOPIC = "shopdb.public.customers"
@@ -60,7 +60,7 @@ def parse_records(records: DataFrame, topics: list[str] | None = None) -> DataFr
                  top["after"].alias("after"), top["source"].alias("source"))
     )
     return (
-        recs.withColumn("__v", parsed)
+        once(recs, parsed, "__v")
         .withColumn("valid", F.col("__v").isNotNull() & F.col("__v._corrupt_record").isNull())
         .withColumn("env", env)
         .withColumn("payload_bytes", F.octet_length("value").cast("int"))

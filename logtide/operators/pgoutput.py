@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from logtide.functions import PG_EPOCH_MICROS, latency_ms
 from logtide.operators.ordered import chunk_width, running
-from logtide.operators.wal2json import first_arrival
+from logtide.operators.wal2json import first_arrival, once
 
 # Functions of this module run on executors; ship them by value so workers
 # need not have the package installed.
@@ -169,7 +169,7 @@ def relations(raw: DataFrame, fr: DataFrame | None = None) -> DataFrame:
     from pyspark.sql import Window
 
     fr = fr if fr is not None else frames(raw)
-    rel = fr.where(F.col("tag") == "R").withColumn("body", _parse_bodies("value"))
+    rel = once(fr.where(F.col("tag") == "R"), _parse_bodies("value"), "body")
     rel = rel.where(F.col("body.error").isNull())
     w = Window.partitionBy("stream_id", "rel_id").orderBy("seq")
     return rel.select(
@@ -190,11 +190,19 @@ def resolved_rows(raw: DataFrame) -> DataFrame:
 
     Columns: stream_id, seq, observed_at, tag, frame_bytes, commit_ts,
     ordinal, rel_seq (position of the relation definition, NULL if unknown),
-    schema_name, table_name, columns and the parsed tuple cells.
+    schema_name, table_name, columns and the parsed tuple cells (``body``).
+
+    The order-dependent scans run on a narrow projection of the frames
+    (positions, tags and Begin times, no frame bytes); their result joins
+    back to the parsed frames on (stream_id, seq), the key the frames are
+    already partitioned by after deduplication, so the frame bytes cross
+    the network once.
     """
     fr = frames(raw)
-    width = chunk_width(fr, "seq")
-    timed = with_commit_time(fr, width)
+    # Statistics of the raw position column only: a pruned scan, no decoding.
+    width = chunk_width(raw.select("seq"), "seq")
+    narrow = fr.select("stream_id", "seq", "tag", "rel_id", "begin_ts", "begin_seq")
+    timed = with_commit_time(narrow, width)
     dml = F.col("tag").isin("I", "U", "D")
     # Position among the row frames of the same transaction.
     numbered = running(
@@ -209,7 +217,12 @@ def resolved_rows(raw: DataFrame) -> DataFrame:
         lasts={"rel_seq": F.when(F.col("tag") == "R", F.col("seq"))},
         width=width,
     )
-    rows = located.where(dml).withColumn("body", _parse_bodies("value"))
+    meta = located.where(dml).select("stream_id", "seq", "commit_ts", "ordinal", "rel_seq")
+    wide = once(
+        fr.where(dml).select("stream_id", "seq", "observed_at", "tag", "frame_bytes", "rel_id", "value"),
+        _parse_bodies("value"), "body",
+    ).drop("value")
+    rows = wide.join(meta, on=["stream_id", "seq"], how="inner")
     rel = relations(raw, fr).select(
         "stream_id", F.col("rel_id").cast("long").alias("rel_id"), F.col("seq").alias("rel_seq"),
         "schema_name", "table_name", "columns",

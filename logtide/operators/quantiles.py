@@ -86,7 +86,20 @@ def weighted_percentiles(
     return _ranked_pick(counted, groups, probs, names)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Multi-pass operators (a statistics pass, then windows and joins) would
+    otherwise recompute their whole input for every pass.
+    """
+    from logtide.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _ranked_pick(counted: DataFrame, groups: list[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    counted = materialize(counted)
     ranked = running(counted, groups, ["__value"], sums={"__cum": F.col("__c")})
     totals = ranked.groupBy(*groups).agg(F.sum("__c").alias("__total"))
     ranked = ranked.join(totals, on=groups, how="inner")

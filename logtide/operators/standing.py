@@ -117,12 +117,13 @@ def _transitions(linked: DataFrame, queries: list[StandingQuery], extra: list[st
 
 
 def result_changes(changes: DataFrame, queries: list[StandingQuery] | None = None,
-                   keep: list[str] | None = None) -> DataFrame:
+                   keep: list[str] | None = None, width: float | None = None) -> DataFrame:
     """Rows entering, changing within and leaving each query's result.
 
     Queries with a ``start`` only see changes committed at or after it; each
     group of queries sharing a start is evaluated over its visible changes.
-    ``keep`` names extra change columns carried to the output.
+    ``keep`` names extra change columns carried to the output; ``width`` is
+    the chunk width of the position scan (see ``ordered.chunk_width``).
     """
     queries = queries or ORDER_QUERIES
     keep = keep or []
@@ -136,7 +137,7 @@ def result_changes(changes: DataFrame, queries: list[StandingQuery] | None = Non
         marked = _matches(visible, group).withColumn("__row", projected())
         linked = neighbours(
             marked, ["order_id"], ["seq", "ordinal"],
-            ["__row"] + [_match_col(i) for i in range(len(group))], prev="_prev",
+            ["__row"] + [_match_col(i) for i in range(len(group))], prev="_prev", width=width,
         )
         linked = linked.withColumn("_prev", F.when(
             F.col("_prev").isNotNull(),

@@ -49,23 +49,36 @@ def parse_messages(log: DataFrame) -> DataFrame:
     msgs = first_arrival(log.select("stream_id", "seq", "value", "observed_at"), ["stream_id", "seq"])
     parsed = F.from_json("value", MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
     return (
-        msgs.withColumn("msg", parsed)
+        once(msgs, parsed, "msg")
         .withColumn("valid", F.col("msg").isNotNull() & F.col("msg._corrupt_record").isNull())
         .withColumn("payload_bytes", F.octet_length("value").cast("int"))
     )
 
 
-def _paired(names: Column, values: Column, name: str) -> Column:
-    """Value paired with ``name``: positions up to the shorter array, last repeat wins."""
+def once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    Catalyst copies a projected expression into every filter pushed below
+    the projection, so an expensive parse would run once per use. A
+    generator output is opaque to that rewrite: exploding a one-element
+    array keeps the parse in a single place.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
+def _aligned(names: Column, values: Column) -> Column:
+    """Names and values cut to the shorter length and reversed (last repeat first)."""
     n = F.least(F.size(names), F.size(values))
-    rnames = F.reverse(F.slice(names, 1, n))
-    rvalues = F.reverse(F.slice(values, 1, n))
-    pos = F.array_position(rnames, F.lit(name))
-    return F.when((n > 0) & (pos > 0), F.element_at(rvalues, pos.cast("int")))
+    return F.struct(
+        F.reverse(F.slice(names, 1, n)).alias("names"),
+        F.reverse(F.slice(values, 1, n)).alias("values"),
+    )
 
 
-def _key_value(keys: Column, values: Column, name: str) -> Column:
-    return _paired(keys, values, name)
+def _pick(aligned: str, name: str) -> Column:
+    """Value paired with ``name`` in an aligned struct, NULL when absent."""
+    pos = F.array_position(F.col(f"{aligned}.names"), F.lit(name))
+    return F.when(pos > 0, F.element_at(F.col(f"{aligned}.values"), pos.cast("int")))
 
 
 def explode_changes(messages: DataFrame) -> DataFrame:
@@ -91,16 +104,18 @@ def decode_changes(log: DataFrame) -> DataFrame:
     """
     items = explode_changes(parse_messages(log)).where(
         (F.col("ch.schema") == "public") & (F.col("ch.table") == "orders")
+    ).select(
+        "*",
+        _aligned(F.col("ch.columnnames"), F.col("ch.columnvalues")).alias("__img"),
+        _aligned(F.col("ch.oldkeys.keynames"), F.col("ch.oldkeys.keyvalues")).alias("__old"),
     )
-    names, values = F.col("ch.columnnames"), F.col("ch.columnvalues")
     kind = F.col("ch.kind")
     is_delete = F.lower(kind) == "delete"
 
     def image(col: str) -> Column:
-        return F.when(~is_delete | kind.isNull(), _paired(names, values, col))
+        return F.when(~is_delete | kind.isNull(), _pick("__img", col))
 
-    old_id = _key_value(F.col("ch.oldkeys.keynames"), F.col("ch.oldkeys.keyvalues"), "id")
-    order_id = F.when(is_delete, old_id).otherwise(_paired(names, values, "id"))
+    order_id = F.when(is_delete, _pick("__old", "id")).otherwise(_pick("__img", "id"))
     return items.select(
         "stream_id", "seq", "ordinal",
         F.upper(kind).alias("op"),
@@ -127,8 +142,7 @@ def observations(log: DataFrame, run_label: str | None = None) -> DataFrame:
     """
     items = explode_changes(parse_messages(log)).where(
         F.col("ts_text").isNotNull() & (F.col("ts_text") != "")
-    )
-    names, values = F.col("ch.columnnames"), F.col("ch.columnvalues")
+    ).select("*", _aligned(F.col("ch.columnnames"), F.col("ch.columnvalues")).alias("__img"))
     commit = parse_instant(F.col("ts_text"))
     notes = F.lit(NOTES)
     if run_label:
@@ -136,7 +150,7 @@ def observations(log: DataFrame, run_label: str | None = None) -> DataFrame:
     return items.select(
         F.lit(None).cast("string").alias("run_id"),
         F.lit("wal2json").alias("approach"),
-        F.coalesce(_paired(names, values, "id"), F.lit("unknown")).alias("source_event_id"),
+        F.coalesce(_pick("__img", "id"), F.lit("unknown")).alias("source_event_id"),
         commit.alias("source_commit_ts"),
         F.col("observed_at"),
         latency_ms(F.col("observed_at"), commit).alias("latency_ms"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import dashboard, debezium, metrics, pgoutput, reports, standing, tables, wal2json, webhook
+from logtide.operators.ordered import chunk_width
 from logtide.session import ensure_utc
 from logtide.sources import read_table
 
@@ -26,6 +27,11 @@ def _obs(spark: SparkSession, base: str) -> DataFrame:
     return _t(spark, base, "benchmark_events")
 
 
+def _log_width(spark: SparkSession, base: str) -> float:
+    """Chunk width of the wal2json positions, from a scan of that one column."""
+    return chunk_width(_t(spark, base, "wal2json_log").select("seq"), "seq")
+
+
 # --- decoding -----------------------------------------------------------------
 
 def decode_wal2json_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,18 +303,18 @@ def orders_as_of(spark: SparkSession, tables_dir: str,
                  as_of: dt.datetime = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Orders table as of an instant."""
     base = tables.base_orders(_t(spark, tables_dir, "shop_orders"))
-    return tables.orders_as_of(base, decode_wal2json_changes(spark, tables_dir), as_of)
+    return tables.orders_as_of(base, decode_wal2json_changes(spark, tables_dir), as_of, _log_width(spark, tables_dir))
 
 
 def order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version history of every order from the change log."""
-    return tables.order_versions(decode_wal2json_changes(spark, tables_dir))
+    return tables.order_versions(decode_wal2json_changes(spark, tables_dir), _log_width(spark, tables_dir))
 
 
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of order status transitions."""
     base = tables.base_orders(_t(spark, tables_dir, "shop_orders"))
-    return tables.status_transitions(decode_wal2json_changes(spark, tables_dir), base)
+    return tables.status_transitions(decode_wal2json_changes(spark, tables_dir), base, _log_width(spark, tables_dir))
 
 
 def most_changed_orders(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -335,7 +341,7 @@ def latest_orders(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
 
 def standing_query_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result changes of the standing order queries over the change log."""
-    return standing.result_changes(decode_wal2json_changes(spark, tables_dir))
+    return standing.result_changes(decode_wal2json_changes(spark, tables_dir), width=_log_width(spark, tables_dir))
 
 
 def standing_query_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,13 +356,14 @@ def current_query_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def render_reactions(spark: SparkSession, tables_dir: str, base_url: str = standing.DEFAULT_BASE_URL) -> DataFrame:
     """HTTP reactions for added and updated result rows."""
-    out = standing.result_changes(decode_wal2json_changes(spark, tables_dir))
+    out = standing.result_changes(decode_wal2json_changes(spark, tables_dir), width=_log_width(spark, tables_dir))
     return standing.render_reactions(out, base_url)
 
 
 def reaction_path_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations the reaction sink would record for rendered reactions."""
-    out = standing.result_changes(decode_wal2json_changes(spark, tables_dir), keep=["observed_at"])
+    out = standing.result_changes(decode_wal2json_changes(spark, tables_dir), keep=["observed_at"],
+                                  width=_log_width(spark, tables_dir))
     reactions = standing.render_reactions(out)
     return webhook.observations(standing.reaction_requests(reactions))
 
