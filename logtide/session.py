@@ -40,14 +40,17 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
-    On a cluster this setting names storage every executor can reach. Only
-    when it is unset (a local run or a test) is a fresh local folder created
-    and registered as the checkpoint directory.
+    On a cluster this setting names storage every executor can reach, and it
+    must be set: a folder on the driver's disk would not survive the loss of
+    an executor. Only on a local master with the setting unset (a laptop run
+    or a test) is a fresh local folder created and registered.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="logtide-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
