@@ -1,5 +1,5 @@
-"""Readers for the stored tables, as batches or as streams."""
+"""Readers for the stored tables, as batches or as streams, and for Kafka topics."""
 
-from logtide.sources.tables import read_stream, read_table, table_path
+from logtide.sources.tables import kafka_records, read_kafka, read_stream, read_table, table_path
 
-__all__ = ["read_stream", "read_table", "table_path"]
+__all__ = ["kafka_records", "read_kafka", "read_stream", "read_table", "table_path"]

@@ -9,6 +9,7 @@ files per micro-batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtide.schemas import TABLES
 
@@ -50,3 +51,39 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None
         folder, _, fname = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", fname).parquet(folder)
     return reader.parquet(path)
+
+
+def kafka_records(records: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source in the stored connector-record layout.
+
+    ``observed_at`` is the time the consumer receives the record, which is
+    the time of the micro-batch that reads it.
+    """
+    return records.select(
+        "key", "value", "topic", F.col("partition").cast("int").alias("partition"), "offset",
+        "timestamp", F.col("timestampType").cast("int").alias("timestampType"),
+        F.current_timestamp().alias("observed_at"),
+    )
+
+
+def read_kafka(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
+    """Subscribe to ``topic`` from the earliest offset, as connector records.
+
+    Needs Spark's Kafka connector on the classpath. Offsets are tracked by
+    the streaming checkpoint of the query that consumes this stream.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return kafka_records(reader.load())

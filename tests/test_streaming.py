@@ -95,3 +95,25 @@ def test_standing_queries_stream_equals_batch(spark, sf):
     want = standing.result_changes(wal2json.decode_changes(log), standing.RUNTIME_REGISTRY)
     cols = ["query_id", "order_id", "seq", "ordinal", "kind", "commit_ts"]
     assert_frames_match(got.select(*cols).toPandas(), want.select(*cols).toPandas())
+
+
+def test_kafka_shaped_stream_feeds_connector_ingest(spark, sf):
+    """Rows shaped like Spark's Kafka source decode like the stored records."""
+    from logtide.schemas import DEBEZIUM_RECORDS
+    from logtide.sources import kafka_records
+
+    work = tempfile.mkdtemp(prefix="ingest-kafka-")
+    raw = read_table(spark, sf, "debezium_records")
+    # Kafka's source has no receipt time; partition and timestampType arrive as ints.
+    kafka_shape = raw.drop("observed_at")
+    kafka_shape.write.parquet(f"{work}/topic")
+    mapped = kafka_records(spark.readStream.schema(kafka_shape.schema).parquet(f"{work}/topic"))
+    assert [(f.name, f.dataType) for f in mapped.schema] == [(f.name, f.dataType) for f in DEBEZIUM_RECORDS]
+    q = ingest.start_ingest(spark, "debezium", mapped, f"{work}/obs", f"{work}/ckpt")
+    q.awaitTermination()
+    got = ingest.read_observations(spark, f"{work}/obs")
+    want = debezium.observations(raw)
+    key = ["source_event_id", "operation", "payload_bytes", "source_commit_ts"]
+    assert got.count() == want.count()
+    assert got.select(*key).exceptAll(want.select(*key)).count() == 0
+    assert got.where(F.col("observed_at").isNull()).count() == 0
