@@ -150,8 +150,14 @@ def result_changes(changes: DataFrame, queries: list[StandingQuery] | None = Non
     return out
 
 
-def query_results(changes_out: DataFrame) -> DataFrame:
-    """Current result set per query: last change per key unless it left."""
+def query_results(changes_out: DataFrame, as_of_seq: int | None = None) -> DataFrame:
+    """Result set per query: last change per key unless it left.
+
+    With ``as_of_seq`` only result changes at or before that log position
+    count, giving the result set as it stood then.
+    """
+    if as_of_seq is not None:
+        changes_out = changes_out.where(F.col("seq") <= F.lit(as_of_seq))
     last = changes_out.groupBy("query_id", "order_id").agg(
         F.max_by(F.struct("kind", "after"), F.struct("seq", "ordinal")).alias("__l")
     )

@@ -134,15 +134,18 @@ def decode_changes(log: DataFrame) -> DataFrame:
     )
 
 
-def observations(log: DataFrame, run_label: str | None = None) -> DataFrame:
+def observations(log: DataFrame, run_label: str | None = None, keep_untimed: bool = False) -> DataFrame:
     """Benchmark observations of a wal2json log, one per change item.
 
-    Messages without a non-empty timestamp and invalid messages give nothing.
+    Invalid messages give nothing. Messages without a non-empty timestamp
+    give nothing either, unless ``keep_untimed``: then their items stay with
+    NULL commit time and latency, as do items whose timestamp does not parse.
     ``source_event_id`` is the paired ``id`` value, else 'unknown'.
     """
-    items = explode_changes(parse_messages(log)).where(
-        F.col("ts_text").isNotNull() & (F.col("ts_text") != "")
-    ).select("*", _aligned(F.col("ch.columnnames"), F.col("ch.columnvalues")).alias("__img"))
+    items = explode_changes(parse_messages(log))
+    if not keep_untimed:
+        items = items.where(F.col("ts_text").isNotNull() & (F.col("ts_text") != ""))
+    items = items.select("*", _aligned(F.col("ch.columnnames"), F.col("ch.columnvalues")).alias("__img"))
     commit = parse_instant(F.col("ts_text"))
     notes = F.lit(NOTES)
     if run_label:

@@ -59,6 +59,10 @@ def test_wal2json_observations_and_changes(spark):
     assert str(changes[(10, 0)].amount) == "500.00"
     assert changes[(12, 0)].commit_ts is None and changes[(12, 0)].order_id == 5
     assert [r.reason for r in wal2json.rejects(log).collect()] == ["invalid_json"]
+    # The variant that keeps untimed messages: their items stay with NULL latency.
+    kept = {(r.source_event_id, r.operation): r for r in wal2json.observations(log, keep_untimed=True).collect()}
+    assert set(kept) == set(obs) | {("5", "insert")}
+    assert kept[("5", "insert")].latency_ms is None and kept[("5", "insert")].source_commit_ts is None
 
 
 def test_debezium_envelopes(spark):

@@ -69,6 +69,9 @@ def test_order_lifecycle(spark):
     }
     results = {(r.query_id, r.order_id) for r in standing.query_results(out).collect()}
     assert {k for k in results if k[0] != "all-orders"} == {("rush-orders", 2), ("rush-orders", 4), ("cancelled-orders", 1)}
+    # As the results stood after position 3: order 1 shipped, no longer a rush order.
+    then = {(r.query_id, r.order_id) for r in standing.query_results(out, as_of_seq=3).collect()}
+    assert {k for k in then if k[0] != "all-orders"} == {("high-value-orders", 1)}
     reactions = standing.render_reactions(out.where("query_id = 'high-value-orders'")).orderBy("seq").collect()
     ops = [__import__("json").loads(r.body)["operation"] for r in reactions]
     assert ops == ["INSERT", "UPDATE", "INSERT"]
