@@ -294,9 +294,18 @@ def orders_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.apply_changes(base, decode_wal2json_changes(spark, tables_dir))
 
 
-def replay_orders_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current orders table rebuilt from the base and the change log."""
-    return orders_snapshot(spark, tables_dir)
+def replay_orders_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Current orders table rebuilt from the base and the change log.
+
+    The snapshot is written as a new version of the versioned table at
+    ``target`` (by default a fresh folder below the checkpoint root) and
+    returned as read back from there.
+    """
+    from logtide.session import work_dir
+    from logtide.streaming.storage import write_version
+
+    root = target or work_dir(spark, "orders-snapshot")
+    return write_version(spark, orders_snapshot(spark, tables_dir), root, {"source": "wal2json_log"})
 
 
 def orders_as_of(spark: SparkSession, tables_dir: str,

@@ -73,3 +73,16 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
+
+
+def write_version(spark: SparkSession, df: DataFrame, root: str, info: dict | None = None) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``root`` and publish it.
+
+    Returns the written version read back, so later steps start from the
+    stored files rather than recomputing ``df``. Earlier versions stay, and
+    readers of ``_LATEST`` switch only after the new version is complete.
+    """
+    version = (latest_version(spark, root) or 0) + 1
+    df.write.mode("overwrite").parquet(version_path(root, version))
+    publish_version(spark, root, version, info)
+    return spark.read.parquet(version_path(root, version))
