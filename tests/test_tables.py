@@ -152,3 +152,55 @@ def test_replay_job_writes_a_new_version(spark, sf001, tmp_path):
     second = batch.replay_orders_snapshot(spark, sf001, target=target)
     assert latest_version(spark, target) == 2
     assert first.count() == second.count() == batch.orders_snapshot(spark, sf001).count()
+
+
+def history(changes):
+    """Per order, changes in (seq, ordinal) order."""
+    per = {}
+    for c in sorted(changes, key=lambda c: (c[1], c[2])):
+        if c[4] is not None:
+            per.setdefault(c[4], []).append(c)
+    return per
+
+
+MORE = CHANGES + [
+    ch(16, 0, "UPDATE", 1, "SHIPPED", Decimal("11.00"), T0 + dt.timedelta(days=7)),   # same status again
+    ch(16, 1, "UPDATE", 1, None, Decimal("11.00"), T0 + dt.timedelta(days=7)),        # NULL status
+    ch(17, 0, "UPDATE", 1, "CANCELLED", Decimal("11.00"), T0 + dt.timedelta(days=8)),
+    ch(18, 0, "INSERT", 8, "NEW", Decimal("8.00"), None),
+]
+
+
+def test_versions_transitions_and_hot_orders_match_python(spark):
+    changes = spark.createDataFrame(MORE, CHANGE_SCHEMA)
+    base = spark.createDataFrame(BASE, ORDER_SCHEMA)
+    want_versions = []
+    for oid, cs in history(MORE).items():
+        version = 0
+        for i, c in enumerate(cs):
+            if c[3] in ("INSERT", "UPDATE"):
+                version += 1
+                nxt = cs[i + 1] if i + 1 < len(cs) else None
+                want_versions.append((oid, version, c[1], c[8], c[6], c[5], c[12], nxt[12] if nxt else None,
+                                      nxt is None, nxt is not None and nxt[3] == "DELETE"))
+    for width in (1.0, 1e9):
+        got = sorted((tuple(r) for r in tables.order_versions(changes, width=width).collect()), key=str)
+        assert got == sorted(want_versions, key=str)
+
+    base_status = {r[0]: r[4] for r in BASE}
+    counts = {}
+    for oid, cs in history(MORE).items():
+        prev = None
+        for c in cs:
+            if c[3] == "UPDATE":
+                frm = prev[8] if prev is not None else base_status.get(oid)
+                counts[(frm, c[8])] = counts.get((frm, c[8]), 0) + 1
+            if c[3] in ("INSERT", "UPDATE"):
+                prev = c
+    got = {(r.from_status, r.to_status): r.n for r in tables.status_transitions(changes, base, width=2.0).collect()}
+    assert got == counts
+
+    n = {oid: len(cs) for oid, cs in history(MORE).items()}
+    ranked = sorted(n.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+    got = [(r.rank, r.order_id, r.n) for r in tables.most_changed_orders(changes, n=3).collect()]
+    assert got == [(i + 1, oid, k) for i, (oid, k) in enumerate(ranked)]
