@@ -2,9 +2,13 @@
 
 Both use Spark's own state store for their aggregation state and a
 checkpoint for progress, so a restart resumes without double counting.
+They run in update mode: each micro-batch writes only the keys whose totals
+changed, with their new totals, into its own batch folder (overwritten on
+replay), so a batch costs what it touched, not the whole state. The current
+result is the newest total per key over those folders.
 The latency summary keeps counts per (approach, latency value) rather than
 every value of an approach in one aggregation buffer: the state is spread
-over all shuffle partitions and each snapshot is summarised with the
+over all shuffle partitions and the result is summarised with the
 distributed percentile operator.
 """
 
@@ -19,12 +23,17 @@ from logtide.sources import read_stream
 from logtide.streaming.storage import batch_path, path_exists
 
 
-def _latest_batch(spark: SparkSession, root: str) -> DataFrame | None:
-    if not path_exists(spark, root):
-        return None
-    snaps = spark.read.parquet(root)
-    last = snaps.agg(F.max("batch")).first()[0]
-    return None if last is None else snaps.where(F.col("batch") == last).drop("batch")
+def _current_totals(spark: SparkSession, root: str, keys: list[str], value: str) -> DataFrame:
+    """Newest total per key over the batch folders written in update mode."""
+    updates = spark.read.parquet(root)
+    return updates.groupBy(*keys).agg(F.max_by(value, "batch").alias(value))
+
+
+def _write_updates(out: str):
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(batch_path(out, batch_id))
+
+    return write
 
 
 def _run(query_writer) -> None:
@@ -39,8 +48,8 @@ def streaming_throughput(spark: SparkSession, source: str, out: str, checkpoint:
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows per approach and bucket, maintained over the observation stream.
 
-    Each micro-batch writes the complete current result to its own folder;
-    the newest folder is the answer. With ``watermark`` set, state for
+    Each micro-batch writes the buckets it changed to its own folder; the
+    newest total per bucket is the answer. With ``watermark`` set, state for
     buckets older than the watermark is finalised and late rows are dropped.
     """
     stream = read_stream(spark, source, "benchmark_events", max_files_per_trigger)
@@ -50,12 +59,12 @@ def streaming_throughput(spark: SparkSession, source: str, out: str, checkpoint:
         F.count(F.lit(1)).alias("events_in_window")
     )
 
-    def snapshot(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(batch_path(out, batch_id))
-
-    _run(counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(snapshot))
-    latest = _latest_batch(spark, out)
-    return latest.select("approach", "window_start", "events_in_window")
+    _run(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_write_updates(out)))
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], "approach string, window_start timestamp, events_in_window bigint")
+    return _current_totals(spark, out, ["approach", "window_start"], "events_in_window").select(
+        "approach", "window_start", "events_in_window"
+    )
 
 
 def streaming_latency_summary(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -66,12 +75,10 @@ def streaming_latency_summary(spark: SparkSession, source: str, out: str, checkp
         F.count(F.lit(1)).alias("n")
     )
 
-    def snapshot(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(batch_path(out, batch_id))
-
-    _run(counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(snapshot))
-    latest = _latest_batch(spark, out)
-    return summarise_counts(latest)
+    _run(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_write_updates(out)))
+    if not path_exists(spark, out):
+        return summarise_counts(spark.createDataFrame([], "approach string, latency_ms double, n bigint"))
+    return summarise_counts(_current_totals(spark, out, ["approach", "latency_ms"], "n"))
 
 
 def summarise_counts(counts: DataFrame) -> DataFrame:
