@@ -72,6 +72,22 @@ def test_streaming_latency_summary_equals_batch(spark, sf):
     assert_frames_match(got.toPandas(), reports.latency_summary(raw).toPandas())
 
 
+def test_streaming_throughput_split_and_restart_equals_batch(spark, sf):
+    from logtide.operators import reports
+
+    work = tempfile.mkdtemp(prefix="stream-tp-")
+    raw = read_table(spark, sf, "benchmark_events")
+    parts = land(spark, raw, "id", 4, f"{work}/parts")
+    landed = f"{work}/landed"
+    stream_dir(parts[:2], landed)
+    aggregates.streaming_throughput(spark, landed, f"{work}/out", f"{work}/ckpt", max_files_per_trigger=1)
+    # Later files arrive; the restarted query adds them to the stored state.
+    stream_dir(parts[2:], landed)
+    got = aggregates.streaming_throughput(spark, landed, f"{work}/out", f"{work}/ckpt", max_files_per_trigger=1)
+    want = reports.throughput(raw).select("approach", "window_start", "events_in_window")
+    assert_frames_match(got.toPandas(), want.toPandas())
+
+
 def test_maintained_table_equals_replay(spark, sf):
     work = tempfile.mkdtemp(prefix="orders-")
     log = read_table(spark, sf, "wal2json_log")
