@@ -204,3 +204,21 @@ def test_versions_transitions_and_hot_orders_match_python(spark):
     ranked = sorted(n.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
     got = [(r.rank, r.order_id, r.n) for r in tables.most_changed_orders(changes, n=3).collect()]
     assert got == [(i + 1, oid, k) for i, (oid, k) in enumerate(ranked)]
+
+
+def test_current_matches_follow_predicates(spark):
+    from logtide.operators import standing
+
+    rows = replay(BASE, MORE) + [(40, "c", Decimal("500.00"), "USD", "PAID", T0, T0, None),
+                                 (41, "c", None, "USD", "PAID", T0, T0, None),
+                                 (42, "c", Decimal("250.00"), "USD", "paid", T0, T0, None)]
+    orders = spark.createDataFrame(rows, ORDER_SCHEMA + ", channel string")
+    preds = {
+        "all-orders": lambda a, s: True,
+        "high-value-orders": lambda a, s: a is not None and a >= 500 and s in ("PAID", "SHIPPED"),
+        "cancelled-orders": lambda a, s: s == "CANCELLED",
+        "rush-orders": lambda a, s: a is not None and a >= 200 and s == "PAID",
+    }
+    want = {(q, r[0]) for q, p in preds.items() for r in rows if p(r[2], r[4])}
+    got = {(r.query_id, r.order_id) for r in standing.current_matches(orders).collect()}
+    assert got == want
