@@ -185,11 +185,12 @@ def relations(raw: DataFrame, fr: DataFrame | None = None) -> DataFrame:
     )
 
 
-def resolved_rows(raw: DataFrame) -> DataFrame:
+def resolved_rows(raw: DataFrame, with_ordinal: bool = True) -> DataFrame:
     """Insert, update and delete frames with commit time, ordinal and relation.
 
     Columns: stream_id, seq, observed_at, tag, frame_bytes, commit_ts,
-    ordinal, rel_seq (position of the relation definition, NULL if unknown),
+    ordinal (NULL unless ``with_ordinal``, which costs one more ordered scan),
+    rel_seq (position of the relation definition, NULL if unknown),
     schema_name, table_name, columns and the parsed tuple cells (``body``).
 
     The order-dependent scans run on a narrow projection of the frames
@@ -204,12 +205,15 @@ def resolved_rows(raw: DataFrame) -> DataFrame:
     narrow = fr.select("stream_id", "seq", "tag", "rel_id", "begin_ts", "begin_seq")
     timed = with_commit_time(narrow, width)
     dml = F.col("tag").isin("I", "U", "D")
-    # Position among the row frames of the same transaction.
-    numbered = running(
-        timed, ["stream_id", "txn_seq"], ["seq"],
-        sums={"__n": F.when(dml, F.lit(1)).otherwise(F.lit(0))},
-        width=width,
-    ).withColumn("ordinal", (F.col("__n") - 1).cast("int"))
+    if with_ordinal:
+        # Position among the row frames of the same transaction.
+        numbered = running(
+            timed, ["stream_id", "txn_seq"], ["seq"],
+            sums={"__n": F.when(dml, F.lit(1)).otherwise(F.lit(0))},
+            width=width,
+        ).withColumn("ordinal", (F.col("__n") - 1).cast("int"))
+    else:
+        numbered = timed.withColumn("ordinal", F.lit(None).cast("int"))
     # Latest Relation frame with the same id, per stream.
     located = running(
         numbered.where(F.col("tag").isin("R", "I", "U", "D")),
@@ -294,7 +298,7 @@ def observations(raw: DataFrame, run_label: str | None = None,
     """
     if queries is None:
         queries = FAN_OUT_QUERIES[:1]
-    rows = _orders(resolved_rows(raw)).where(F.col("tag").isin("I", "U"))
+    rows = _orders(resolved_rows(raw, with_ordinal=False)).where(F.col("tag").isin("I", "U"))
     cols, cells = F.col("columns"), F.col("body.new_cells")
     amount = F.coalesce(_cell(cols, cells, "amount").try_cast("double"), F.lit(0.0))
     status = _cell(cols, cells, "status")
@@ -332,7 +336,7 @@ def rejects(raw: DataFrame) -> DataFrame:
     short = fr.where((F.col("tag") == "B") & (F.col("frame_bytes") < MIN_BEGIN_BYTES)).select(
         "stream_id", "seq", F.lit("short_begin").alias("reason")
     )
-    rows = resolved_rows(raw)
+    rows = resolved_rows(raw, with_ordinal=False)
     bad_rows = rows.select(
         "stream_id", "seq",
         F.when(F.col("rel_seq").isNull(), "unknown_relation")
