@@ -254,8 +254,10 @@ class LogSender(Sender):
 class FileSender(Sender):
     """Appends each reaction as a JSON line to one file per partition.
 
-    The file of a partition is rewritten when its task is retried, so a
-    successful run holds every reaction exactly once.
+    ``folder`` is a local path or a file system URI (``hdfs://``, ``s3://``,
+    ...), opened through Arrow's file systems so executors can write to
+    shared storage. The file of a partition is rewritten when its task is
+    retried, so a successful run holds every reaction exactly once.
     """
 
     def __init__(self, folder: str):
@@ -263,13 +265,19 @@ class FileSender(Sender):
         self._fh = None
 
     def open(self, partition_id: int) -> None:
-        import os
+        from pyarrow import fs
 
-        os.makedirs(self.folder, exist_ok=True)
-        self._fh = open(f"{self.folder}/part-{partition_id:05d}.jsonl", "w", encoding="utf-8")
+        if self.folder.startswith("file:"):
+            filesystem, root = fs.LocalFileSystem(), "/" + self.folder[len("file:"):].lstrip("/")
+        elif "://" in self.folder:
+            filesystem, root = fs.FileSystem.from_uri(self.folder)
+        else:
+            filesystem, root = fs.LocalFileSystem(), self.folder
+        filesystem.create_dir(root, recursive=True)
+        self._fh = filesystem.open_output_stream(f"{root.rstrip('/')}/part-{partition_id:05d}.jsonl")
 
     def send(self, url: str, method: str, body: str) -> str | None:
-        self._fh.write(json.dumps({"url": url, "method": method, "body": body}) + "\n")
+        self._fh.write((json.dumps({"url": url, "method": method, "body": body}) + "\n").encode("utf-8"))
         return None
 
     def close(self) -> None:

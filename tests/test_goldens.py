@@ -76,3 +76,32 @@ def test_order_lifecycle(spark):
     ops = [__import__("json").loads(r.body)["operation"] for r in reactions]
     assert ops == ["INSERT", "UPDATE", "INSERT"]
     assert all(r.url == "http://reaction-sink:8090/filtered-events" for r in reactions)
+
+
+def test_delivery_keeps_key_order_and_reports_every_reaction(spark, tmp_path):
+    import json
+
+    rows = []
+    for seq in range(1, 61):
+        oid = 1 if seq % 3 else 2 + seq % 7          # order 1 is a hot key
+        rows.append(("s", seq, 0, "INSERT" if seq <= 8 else "UPDATE", oid, "c", f"{100 + seq}.00", "PAID",
+                     dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=seq)))
+    changes = spark.createDataFrame(
+        rows, "stream_id string, seq bigint, ordinal int, op string, order_id bigint, customer_id string, "
+              "amount string, status string, updated_at timestamp",
+    ).withColumn("amount", F.col("amount").cast("decimal(12,2)")).withColumn("commit_ts", F.col("updated_at"))
+    reactions = standing.render_reactions(standing.result_changes(changes))
+    expected = reactions.count()
+    folder = tmp_path / "sent"
+    outcomes = standing.deliver_reactions(reactions, standing.FileSender(f"file:{folder}"), partitions=4).collect()
+    assert len(outcomes) == expected and all(o.delivered for o in outcomes)
+    sent = [json.loads(line) for f in sorted(folder.iterdir()) for line in f.read_text().splitlines()]
+    assert len(sent) == expected
+    # Within each file, a query's reactions for one order go out in log order.
+    for f in folder.iterdir():
+        last = {}
+        for line in f.read_text().splitlines():
+            body = json.loads(json.loads(line)["body"])
+            key = (body.get("query_id"), body["event_id"])
+            assert body["source_commit_ts"] >= last.get(key, ""), key
+            last[key] = body["source_commit_ts"]
