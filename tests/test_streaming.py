@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from logtide.operators import debezium, pgoutput, standing, tables, wal2json
+from logtide.operators import debezium, pgoutput, standing, tables, wal2json, webhook
 from logtide.sources import read_table, table_path
 from logtide.streaming import aggregates, ingest, stateful
 from tests.conftest import assert_frames_match
@@ -38,15 +38,16 @@ def stream_dir(paths, into):
                 os.link(os.path.join(p, f), os.path.join(into, f"{os.path.basename(p)}-{f}"))
 
 
-@pytest.mark.parametrize("capture,table,decode", [
-    ("wal2json", "wal2json_log", wal2json.observations),
-    ("debezium", "debezium_records", debezium.observations),
-    ("pgoutput", "pgoutput_frames", pgoutput.observations),
+@pytest.mark.parametrize("capture,table,decode,arrival", [
+    ("wal2json", "wal2json_log", wal2json.observations, "observed_at"),
+    ("debezium", "debezium_records", debezium.observations, "observed_at"),
+    ("pgoutput", "pgoutput_frames", pgoutput.observations, "observed_at"),
+    ("webhooks", "webhook_log", webhook.observations, "received_at"),
 ])
-def test_ingest_split_and_restart_equals_batch(spark, sf, capture, table, decode):
+def test_ingest_split_and_restart_equals_batch(spark, sf, capture, table, decode, arrival):
     work = tempfile.mkdtemp(prefix=f"ingest-{capture}-")
     raw = read_table(spark, sf, table)
-    parts = land(spark, raw, "observed_at", 4, f"{work}/parts")
+    parts = land(spark, raw, arrival, 4, f"{work}/parts")
     landed = f"{work}/landed"
     stream_dir(parts[:2], landed)
     target, ckpt = f"{work}/obs", f"{work}/ckpt"
