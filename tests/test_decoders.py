@@ -175,3 +175,48 @@ def test_webhook_bodies(spark):
     assert obs["3"].notes == "drasi filtered [rush-orders]" and obs["3"].payload_bytes == 42
     reasons = sorted(r.reason for r in webhook.rejects(log).collect())
     assert reasons == ["invalid_json", "missing_event_id", "missing_event_id"]
+
+
+def test_customer_changes_and_publication_filter(spark):
+    def env(op, after=None, before=None, table="customers", source_ms=1777420800123, wrap=False):
+        e = {"op": op, "ts_ms": 1777420800150, "before": before, "after": after,
+             "source": {"ts_ms": source_ms, "schema": "public", "table": table} if source_ms else None}
+        return json.dumps({"schema": {}, "payload": e} if wrap else e).encode()
+
+    cust = {"id": 4, "external_customer_id": "ext-4", "email": " Mixed@Case.io ", "full_name": "Zoë  Ünïcode",
+            "tier": "VIP", "created_at": "2026-04-29T00:00:00Z", "updated_at": "2026-04-29T00:00:01.5Z"}
+    t = ts("2026-04-29 00:00:00.200")
+    topic = "shopdb.public.customers"
+    rows = [
+        (None, env("r", cust), topic, 0, 1, t, 0, t),
+        (None, env("r", cust), topic, 0, 1, ts("2026-04-29 00:00:09"), 0, ts("2026-04-29 00:00:09")),  # a later copy
+        (None, env("u", {**cust, "tier": "STANDARD"}, wrap=True), topic, 0, 2, t, 0, t),
+        (None, env("d", None, before={"id": 4}, source_ms=None), topic, 1, 1, t, 0, t),
+        (None, None, topic, 1, 2, t, 0, t),                                                         # tombstone
+        (None, env("c", {"id": 9, "status": "NEW"}, table="orders"), "shopdb.public.orders", 0, 1, t, 0, t),
+        (None, env("c", {"id": 10}, table="Orders"), "shopdb.public.orders", 0, 2, t, 0, t),        # case differs
+    ]
+    recs = spark.createDataFrame(rows, DEBEZIUM_RECORDS)
+    got = {(r.partition, r.offset): r for r in debezium.decode_customer_changes(recs).collect()}
+    assert set(got) == {(0, 1), (0, 2), (1, 1)}
+    assert got[(0, 1)].op == "INSERT" and got[(0, 1)].email == " Mixed@Case.io "
+    assert got[(0, 1)].full_name == "Zoë  Ünïcode" and got[(0, 2)].tier == "STANDARD"
+    assert u(got[(0, 1)].updated_at) == ts("2026-04-29 00:00:01.5")
+    assert u(got[(0, 1)].commit_ts) == ts("2026-04-29 00:00:00.123")
+    assert got[(1, 1)].op == "DELETE" and got[(1, 1)].customer_id == 4 and got[(1, 1)].email is None
+    assert got[(1, 1)].commit_ts is None
+
+    pubs = spark.createDataFrame([("orders_pub", False), ("orders_customers_pub", False), ("all_pub", True)],
+                                 "pubname string, puballtables boolean")
+    members = spark.createDataFrame(
+        [("orders_pub", "public", "orders"), ("orders_customers_pub", "public", "orders"),
+         ("orders_customers_pub", "public", "customers")],
+        "pubname string, schemaname string, tablename string",
+    )
+
+    def kept(pub):
+        return {(r.topic, r.partition, r.offset) for r in debezium.published_changes(recs, pubs, members, pub).collect()}
+
+    assert kept("orders_pub") == {("shopdb.public.orders", 0, 1)}
+    assert kept("orders_customers_pub") == {("shopdb.public.orders", 0, 1), (topic, 0, 1), (topic, 0, 2)}
+    assert kept("all_pub") == kept("orders_customers_pub") | {("shopdb.public.orders", 0, 2)}
