@@ -8,6 +8,8 @@ from logtide.operators import dashboard, reports, standing
 from logtide.schemas import BENCHMARK_EVENTS
 
 UTC = dt.timezone.utc
+# Illustrative demo latencies in ms (sample values, not measurements); the
+# tests below check the summary figures these ten rows per approach give.
 SAMPLE_LATENCIES = {
     "wal2json": [12.3, 9.1, 15.4, 11.0, 18.2, 14.7, 10.5, 22.1, 8.3, 35.0],
     "debezium": [42.5, 38.1, 55.3, 48.0, 62.4, 45.8, 35.2, 72.0, 28.9, 80.1],
