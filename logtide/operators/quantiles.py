@@ -75,14 +75,20 @@ def weighted_percentiles(
     weight: str,
     probs: Sequence[float],
     names: Sequence[str],
+    stored_unique: bool = False,
 ) -> DataFrame:
-    """Continuous percentiles from (value, count) rows, as if each value repeated."""
+    """Continuous percentiles from (value, count) rows, as if each value repeated.
+
+    With ``stored_unique`` the caller promises ``counts`` already holds one
+    row per (groups, value) and is materialised, so it is neither regrouped
+    nor written again.
+    """
     groups = list(groups)
-    counted = (
-        counts.where(F.col(value).isNotNull() & (F.col(weight) > 0))
-        .groupBy(*groups, F.col(value).cast("double").alias("__value"))
-        .agg(F.sum(weight).alias("__c"))
-    )
+    usable = counts.where(F.col(value).isNotNull() & (F.col(weight) > 0))
+    if stored_unique:
+        counted = usable.select(*groups, F.col(value).cast("double").alias("__value"), F.col(weight).alias("__c"))
+        return _ranked_pick(counted, groups, probs, names, stored=True)
+    counted = usable.groupBy(*groups, F.col(value).cast("double").alias("__value")).agg(F.sum(weight).alias("__c"))
     return _ranked_pick(counted, groups, probs, names)
 
 
@@ -98,8 +104,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _ranked_pick(counted: DataFrame, groups: list[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    counted = materialize(counted)
+def _ranked_pick(counted: DataFrame, groups: list[str], probs: Sequence[float], names: Sequence[str],
+                 stored: bool = False) -> DataFrame:
+    if not stored:
+        counted = materialize(counted)
     ranked = running(counted, groups, ["__value"], sums={"__cum": F.col("__c")})
     totals = ranked.groupBy(*groups).agg(F.sum("__c").alias("__total"))
     ranked = ranked.join(totals, on=groups, how="inner")
