@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import bulk_packing, line_runs, packed_output, quality, secrets, simhash
+from logtide.llm import bulk_packing, line_runs, packed_output, quality, secrets, simhash, spotsigs
 from logtide.llm.common import read
 from logtide.llm.tokens import ranks_path
 
@@ -51,3 +51,12 @@ def write_packed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document piece in sequences of 1024 tokens, over the whole corpus at once."""
     return bulk_packing.pack_documents(read(spark, tables_dir, "documents", "doc_id", "text"), ranks_path())
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of each document and of its edited text, with their likeness."""
+    compared = spotsigs.compare_edited(read(spark, tables_dir, "documents", "doc_id", "text"))
+    return compared.select(
+        "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        spotsigs.written(F.col("found")).alias("fingerprint"),
+        spotsigs.written(F.col("edited_found")).alias("edited_fingerprint"), "near_edited", "near_next")
