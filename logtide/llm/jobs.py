@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import bulk_packing, line_runs, packed_output, quality, secrets, simhash, spotsigs
+from logtide.llm import bulk_packing, line_runs, packed_output, quality, secrets, simhash, spotsigs, warc
 from logtide.llm.common import read
 from logtide.llm.tokens import ranks_path
 
@@ -60,3 +60,10 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         spotsigs.written(F.col("found")).alias("fingerprint"),
         spotsigs.written(F.col("edited_found")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def archive_and_read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives, read them back, and describe each record."""
+    archives = warc.archive_pages(read(spark, tables_dir, "pages", "page_id", "url", "html"))
+    return warc.read_chunks(archives, with_data=False).where("last").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
