@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import bulk_packing, line_runs, packed_output, quality, secrets, simhash, spotsigs, warc
+from logtide.llm import bulk_packing, byte_bpe, line_runs, packed_output, quality, secrets, simhash, spotsigs, warc
 from logtide.llm.common import read
 from logtide.llm.tokens import ranks_path
 
@@ -67,3 +67,10 @@ def archive_and_read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives = warc.archive_pages(read(spark, tables_dir, "pages", "page_id", "url", "html"))
     return warc.read_chunks(archives, with_data=False).where("last").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count and checksums of each document's ids and of the text they decode to."""
+    encoded = byte_bpe.encode_and_decode(read(spark, tables_dir, "documents", "doc_id", "text"), ranks_path())
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
