@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import bulk_packing, byte_bpe, line_runs, packed_output, quality, secrets, simhash, spotsigs, warc
+from logtide.llm import bulk_packing, byte_bpe, line_runs, packed_output, quality, repeated_bytes, secrets, simhash, spotsigs, warc
 from logtide.llm.common import read
 from logtide.llm.tokens import ranks_path
 
@@ -74,3 +74,8 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = byte_bpe.encode_and_decode(read(spark, tables_dir, "documents", "doc_id", "text"), ranks_path())
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def remove_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier documents have."""
+    return repeated_bytes.remove_repeats(read(spark, tables_dir, "documents", "doc_id", "text"))
