@@ -6,9 +6,9 @@ string meet under one anchor, and an anchor that only one document has needs no
 further look. Neighbouring strings mostly share their anchor and travel
 together as one segment of text.
 
-Under an anchor, a segment that an earlier document has whole is repeated
-whole. Segments that differ are compared by a Burrows-Wheeler transform of
-their texts. Extending all intervals of the transform backward by one
+Under an anchor, a segment that a smaller document has whole is repeated
+whole, which its checksum tells. Where segments differ, their texts are fetched
+and compared by a Burrows-Wheeler transform. Extending all intervals of the transform backward by one
 character at a time, breadth first, gives the common prefix of neighbouring
 suffixes in order of its length; it stops at ``least``. Suffixes not separated by
 then start with the same string.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from logtide.llm.common import utf8
 GRAM = 16
 DOCS_PER_BATCH = 200
 BLOCK_BYTES = 2 << 20
+TEXT_BITS = 16
+BASE = 0x9E3779B97F4A7C15
 SEPARATOR = b"\xff"  # never occurs in UTF-8
 
 
@@ -43,8 +46,14 @@ def _words(data: np.ndarray) -> np.ndarray:
     return out[: len(data)]
 
 
-def anchors(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per text with strings that long: its index, and anchors, first strings and string counts of its segments."""
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+def anchors(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per text with strings that long: its index, and for its segments the anchors, first strings, string counts and checksums."""
     long = [i for i, t in enumerate(texts) if len(t) >= least]
     if not long:
         return
@@ -54,6 +63,8 @@ def anchors(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray, n
     mixed = (word * np.uint64(0x9E3779B97F4A7C15)) ^ (second * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(7))
     mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     mixed ^= mixed >> np.uint64(32)
+    longest = max(len(texts[i]) for i in long)
+    power, inverse = _powers(BASE, longest), _powers(pow(BASE, -1, 1 << 64), longest)
     end = 0
     for i in long:
         start, end = end, end + len(texts[i])
@@ -67,7 +78,11 @@ def anchors(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray, n
             low = np.minimum(low[: len(low) - (width - size)], low[width - size:])
         at = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-        yield i, own[at[first]].view(np.int64), first, np.diff(np.append(first, len(at)))
+        count = np.diff(np.append(first, len(at)))
+        # A polynomial over the k-grams of the segment, taken as if it started at 0.
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own * power[: len(own)])])
+        sums = (sums[first + count + least - GRAM] - sums[first]) * inverse[first]
+        yield i, own[at[first]].view(np.int64), first, count, sums.view(np.int64)
 
 
 def _anchor_rows(least: int):
@@ -76,30 +91,51 @@ def _anchor_rows(least: int):
             for at in range(0, whole.num_rows, DOCS_PER_BATCH):
                 batch = whole.slice(at, DOCS_PER_BATCH)
                 texts, rows = batch.column(1).to_pylist(), batch.column(0).to_numpy()
-                found = [(np.full(len(a), rows[i]), a, s, n) for i, a, s, n in anchors(texts, least)]
+                found = [(a, np.full(len(a), rows[i]), s, s + n - 1 + least, c) for i, a, s, n, c in anchors(texts, least)]
                 if found:
-                    row, anchor, start, count = map(np.concatenate, zip(*found))
-                    yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(row), pa.array(start, pa.int32()),
-                                                      pa.array(count, pa.int32())], ["anchor", "row", "start", "n"])
+                    yield _segments(*map(np.concatenate, zip(*found)))
     return run
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by anchor, those whose anchor has several documents. Holds two batches at most."""
-    held, seen = None, None  # the last run of one document, and the last anchor already known to be shared
-    for batch in batches:
-        if held is not None:
-            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-        anchor, row = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        begins = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-        several = np.minimum.reduceat(row, begins) != np.maximum.reduceat(row, begins)
-        if seen is not None and anchor[0] == seen:
-            several[0] = True
-        seen = anchor[-1] if several[-1] else None
-        keep = np.repeat(several, np.diff(np.append(begins, len(anchor))))
-        held = None if several[-1] else batch.slice(begins[-1])
-        if keep.any():
-            yield batch.filter(pa.array(keep))
+SEGMENTS = "anchor bigint, doc bigint, first int, last int, checksum bigint"
+
+
+def _segments(*columns: np.ndarray) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [c.split()[0] for c in SEGMENTS.split(", ")])
+
+
+def _sort_out(whole: bool):
+    """Of segments sorted by anchor and document, those a smaller document has whole, or those to compare.
+
+    To compare are the first ones of each text under an anchor that has several
+    texts. Only such are held until the anchor ends, so a common anchor needs
+    little memory.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in chain(batches, [None]):
+            columns = [] if batch is None else [c.to_numpy() for c in batch.columns]
+            if held is not None:
+                columns = [np.concatenate(c) for c in zip(held, columns)] if columns else held
+            if not columns or not len(columns[0]):
+                continue
+            order = np.lexsort((columns[1], columns[4], columns[0]))
+            anchor, doc, first, last, text = columns = [c[order] for c in columns]
+            new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
+            begins = np.flatnonzero(new_anchor | np.concatenate([[True], text[1:] != text[:-1]]))
+            smallest = np.repeat(doc[begins], np.diff(np.append(begins, len(doc))))
+            later = (doc >> TEXT_BITS) > (smallest >> TEXT_BITS)
+            runs = np.append(np.flatnonzero(new_anchor), len(anchor))
+            several = np.minimum.reduceat(text, runs[:-1]) != np.maximum.reduceat(text, runs[:-1])
+            compare = ~later & np.repeat(several, np.diff(runs))
+            if batch is None:
+                held = None
+            else:
+                compare[runs[-2]:] = False
+                held = [c[runs[-2]:][~later[runs[-2]:]] for c in columns]
+            yield _segments(*[c[later if whole else compare] for c in columns])
+    return run
 
 
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
@@ -163,69 +199,39 @@ def _runs(marks: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
 
 
 def _compare(least: int):
-    """Segments sorted by anchor and document -> byte ranges that smaller documents have."""
+    """Segments sorted by anchor -> byte ranges that smaller documents have."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out: list[tuple[int, int, int]] = []
-        known: dict[bytes, int] = {}  # segment under the current anchor -> smallest document
-        own: list[tuple[int, int, int]] = []  # where these stand first: (row, start, number in known)
-        block: list[tuple[bytes, int]] = []
-        places: list[tuple[int, int, int]] = []
-
-        def close_anchor() -> None:
-            if len(known) > 1:
-                places.extend((row, start, len(block) + i) for row, start, i in own)
-                block.extend(known.items())
-            known.clear()
-            own.clear()
-
-        def close_block() -> None:
-            if block:
-                marks = _repeats_in_block(block, least)
-                out.extend((row, start + a, start + b) for row, start, i in places for a, b in _runs(marks[i], least))
-            block.clear()
-            places.clear()
+        block: list[tuple[int, int, bytes]] = []
 
-        def rows() -> pa.RecordBatch:
+        def compared() -> pa.RecordBatch:
+            marks = _repeats_in_block([(text, doc >> TEXT_BITS) for doc, _, text in block], least) if block else []
+            out = [(doc, first + a, first + b) for (doc, first, _), m in zip(block, marks) if m.any() for a, b in _runs(m, least)]
+            block.clear()
             columns = list(zip(*out)) or [(), (), ()]
-            out.clear()
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))],
-                                              ["row", "first", "last"])
+                                              ["doc", "first", "last"])
 
         current, size = None, 0
-        numbers: dict[bytes, int] = {}
         for batch in batches:
-            for anchor, doc, row, start, text in zip(*[c.to_pylist() for c in batch.columns]):
-                if anchor != current:
-                    close_anchor()
-                    numbers.clear()
-                    current = anchor
-                    if size > BLOCK_BYTES:
-                        close_block()
-                        size = 0
-                smallest = known.setdefault(text, doc)
-                if smallest < doc:
-                    out.append((row, start, start + len(text)))
-                else:
-                    own.append((row, start, numbers.setdefault(text, len(numbers))))
-                    size += len(text)
-            yield rows()
-        close_anchor()
-        close_block()
-        yield rows()
+            for anchor, *segment in zip(*[c.to_pylist() for c in batch.columns]):
+                if anchor != current and size > BLOCK_BYTES:
+                    yield compared()
+                    size = 0
+                current = anchor
+                block.append(segment)
+                size += len(segment[2])
+        yield compared()
     return run
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts of the wanted segments."""
-    names = ["anchor", "doc", "row", "start", "text"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
     for batch in batches:
-        for doc, row, text, wanted in zip(*batch.columns):
-            text, found = text.as_py(), wanted.as_py()
-            n = len(found)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip((
-                [w["anchor"] for w in found], [doc.as_py()] * n, [row.as_py()] * n, [w["start"] for w in found],
-                [text[w["start"]: w["end"]] for w in found]), kinds)], names)
+        out = [(w["anchor"], doc, w["first"], text[w["first"]: w["last"]])
+               for doc, text, wanted in zip(*[c.to_pylist() for c in batch.columns]) for w in wanted]
+        columns = list(zip(*out)) or [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "doc", "first", "text"])
 
 
 KEPT = StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()), StructField("n_spans", LongType()),
@@ -250,17 +256,16 @@ def _keep(texts: pa.Array, cuts: pa.Array) -> pa.Array:
 
 
 def repeated_ranges(texts: DataFrame, least: int) -> DataFrame:
-    """(doc, row, text) -> (row, cuts): byte ranges that documents with smaller ids have."""
-    found = texts.select("row", "text").mapInArrow(_anchor_rows(least), "anchor bigint, row bigint, start int, n int")
-    shared = found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _shared, "anchor bigint, row bigint, start int, n int")
-    wanted = shared.groupBy("row").agg(F.collect_list(F.struct(
-        "anchor", "start", (F.col("start") + F.col("n") - 1 + least).alias("end"))).alias("wanted"))
-    segments = texts.join(wanted, "row").select("doc", "row", "text", "wanted").mapInArrow(
-        _cut_segments, "anchor bigint, doc bigint, row bigint, start int, text binary")
-    ranges = segments.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInArrow(
-        _compare(least), "row bigint, first int, last int")
-    return ranges.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
+    """(doc, text) -> (doc, cuts): byte ranges that smaller documents have."""
+    found = texts.mapInArrow(_anchor_rows(least), SEGMENTS).repartition("anchor").sortWithinPartitions("anchor", "doc")
+    whole = found.mapInArrow(_sort_out(True), SEGMENTS).select("doc", "first", "last")
+    wanted = found.mapInArrow(_sort_out(False), SEGMENTS).groupBy("doc").agg(
+        F.collect_list(F.struct("anchor", "first", "last")).alias("wanted"))
+    segments = texts.join(wanted, "doc").select("doc", "text", "wanted").mapInArrow(
+        _cut_segments, "anchor bigint, doc bigint, first int, text binary")
+    parts = segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _compare(least), "doc bigint, first int, last int")
+    return whole.unionByName(parts).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 50) -> DataFrame:
@@ -268,12 +273,15 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
 
     A byte goes if a string of ``least`` bytes covers it that also starts in a
     document with a smaller key, whether or not it is removed there. A null
-    text counts as empty; a null key sorts before all others. Repeated rows are
-    one document and get the same result.
+    text counts as empty; a null key sorts before all others. Keys must lie
+    within 47 bits: below them, some bits of the text's hash keep rows apart that repeat a key
+    with another text. Repeated rows are one document and get the same result.
     """
-    doc = F.coalesce(F.col(key).cast("bigint"), F.lit(-(1 << 63)))
-    texts = docs.select(doc.alias("doc"), F.xxhash64(doc, utf8(text)).alias("row"), utf8(text).alias("text"))
-    cuts = repeated_ranges(texts, least)
+    least_key = -(1 << (63 - TEXT_BITS))
+    key_bits = F.shiftleft(F.coalesce(F.col(key).cast("bigint"), F.lit(least_key)), TEXT_BITS)
+    doc = key_bits.bitwiseOR(F.xxhash64(utf8(text)).bitwiseAND(F.lit((1 << TEXT_BITS) - 1)))
+    texts = docs.select(doc.alias("doc"), utf8(text).alias("text"))
     kept = F.arrow_udf(_keep, KEPT)(F.col("text"), F.col("cuts"))
-    return (texts.join(cuts, "row", "left").withColumn("kept", kept)
-            .select(F.when(F.col("doc") != -(1 << 63), F.col("doc")).alias(key), "kept.*"))
+    back = F.shiftright("doc", TEXT_BITS)
+    return (texts.join(repeated_ranges(texts, least), "doc", "left").withColumn("kept", kept)
+            .select(F.when(back != least_key, back).alias(key), "kept.*"))
