@@ -32,6 +32,7 @@ GRAM = 16
 DOCS_PER_BATCH = 200
 BLOCK_BYTES = 2 << 20
 TEXT_BITS = 16
+PLACE_BITS = 16
 BASE = 0x9E3779B97F4A7C15
 SEPARATOR = b"\xff"  # never occurs in UTF-8
 
@@ -91,22 +92,23 @@ def _anchor_rows(least: int):
             for at in range(0, whole.num_rows, DOCS_PER_BATCH):
                 batch = whole.slice(at, DOCS_PER_BATCH)
                 texts, rows = batch.column(1).to_pylist(), batch.column(0).to_numpy()
-                found = [(a, np.full(len(a), rows[i]), s, s + n - 1 + least, c) for i, a, s, n, c in anchors(texts, least)]
+                found = [(np.full(len(a), rows[i]), a, c, (s << PLACE_BITS) + n) for i, a, s, n, c in anchors(texts, least)]
                 if found:
                     yield _segments(*map(np.concatenate, zip(*found)))
     return run
 
 
-SEGMENTS = "anchor bigint, doc bigint, first int, last int, checksum bigint"
+# place holds the first string and, in the low bits, the number of strings: few and similar bytes to shuffle.
+SEGMENTS = "doc bigint, anchor bigint, checksum bigint, place bigint"
+RANGES = "doc bigint, anchor bigint, first int, last int, whole boolean"
 
 
 def _segments(*columns: np.ndarray) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [c.split()[0] for c in SEGMENTS.split(", ")])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "anchor", "checksum", "place"])
 
 
-def _sort_out(whole: bool):
-    """Of segments sorted by anchor and document, those a smaller document has whole, or those to compare.
+def _sort_out(least: int):
+    """Of segments sorted by anchor and document, those a smaller document has whole, and those to compare.
 
     To compare are the first ones of each text under an anchor that has several
     texts. Only such are held until the anchor ends, so a common anchor needs
@@ -120,8 +122,8 @@ def _sort_out(whole: bool):
                 columns = [np.concatenate(c) for c in zip(held, columns)] if columns else held
             if not columns or not len(columns[0]):
                 continue
-            order = np.lexsort((columns[1], columns[4], columns[0]))
-            anchor, doc, first, last, text = columns = [c[order] for c in columns]
+            order = np.lexsort((columns[0], columns[2], columns[1]))
+            doc, anchor, text, place = columns = [c[order] for c in columns]
             new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
             begins = np.flatnonzero(new_anchor | np.concatenate([[True], text[1:] != text[:-1]]))
             smallest = np.repeat(doc[begins], np.diff(np.append(begins, len(doc))))
@@ -134,7 +136,12 @@ def _sort_out(whole: bool):
             else:
                 compare[runs[-2]:] = False
                 held = [c[runs[-2]:][~later[runs[-2]:]] for c in columns]
-            yield _segments(*[c[later if whole else compare] for c in columns])
+            found = later | compare
+            first, whole = place[found] >> PLACE_BITS, later[found]
+            last = first + (place[found] & ((1 << PLACE_BITS) - 1)) - 1 + least
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc[found]), pa.array(np.where(whole, 0, anchor[found])), pa.array(first, pa.int32()),
+                 pa.array(last, pa.int32()), pa.array(whole)], ["doc", "anchor", "first", "last", "whole"])
     return run
 
 
@@ -229,7 +236,7 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
     for batch in batches:
         out = [(w["anchor"], doc, w["first"], text[w["first"]: w["last"]])
-               for doc, text, wanted in zip(*[c.to_pylist() for c in batch.columns]) for w in wanted]
+               for doc, text, found in zip(*[c.to_pylist() for c in batch.columns]) for w in found if not w["whole"]]
         columns = list(zip(*out)) or [()] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "doc", "first", "text"])
 
@@ -238,12 +245,13 @@ KEPT = StructType([StructField("n_bytes", LongType()), StructField("n_removed",
                    StructField("kept_sha256", StringType())])
 
 
-def _keep(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-    """Each text less its cuts: sizes, number of maximal runs removed, and checksum of what is left."""
+def _keep(texts: pa.Array, found: pa.Array, parts: pa.Array) -> pa.Array:
+    """Each text less its repeated ranges: sizes, number of maximal runs removed, and checksum of what is left."""
     out = []
-    for text, runs in zip(texts.to_pylist(), cuts.to_pylist()):
+    for text, segments, ranges in zip(texts.to_pylist(), found.to_pylist(), parts.to_pylist()):
         kept, at, spans = [], 0, 0
-        for first, last in sorted((r["first"], r["last"]) for r in runs or ()):
+        cuts = [r for r in segments or () if r["whole"]] + (ranges or [])
+        for first, last in sorted((r["first"], r["last"]) for r in cuts):
             if first > at or not spans:
                 kept.append(text[at:first])
                 spans += 1
@@ -255,17 +263,20 @@ def _keep(texts: pa.Array, cuts: pa.Array) -> pa.Array:
         [pa.array(c, pa.int64()) for c in columns[:3]] + [pa.array(columns[3], pa.string())], KEPT.names)
 
 
-def repeated_ranges(texts: DataFrame, least: int) -> DataFrame:
-    """(doc, text) -> (doc, cuts): byte ranges that smaller documents have."""
-    found = texts.mapInArrow(_anchor_rows(least), SEGMENTS).repartition("anchor").sortWithinPartitions("anchor", "doc")
-    whole = found.mapInArrow(_sort_out(True), SEGMENTS).select("doc", "first", "last")
-    wanted = found.mapInArrow(_sort_out(False), SEGMENTS).groupBy("doc").agg(
-        F.collect_list(F.struct("anchor", "first", "last")).alias("wanted"))
-    segments = texts.join(wanted, "doc").select("doc", "text", "wanted").mapInArrow(
-        _cut_segments, "anchor bigint, doc bigint, first int, text binary")
-    parts = segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+def repeated_ranges(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """(doc, text) -> (doc, found) and (doc, parts).
+
+    found are the segments that smaller documents have whole, and those that
+    had to be compared; parts are the repeated byte ranges within the latter.
+    """
+    sorted_ = texts.mapInArrow(_anchor_rows(least), SEGMENTS).repartition("anchor").sortWithinPartitions("anchor", "doc")
+    found = sorted_.mapInArrow(_sort_out(least), RANGES).groupBy("doc").agg(
+        F.collect_list(F.struct("anchor", "first", "last", "whole")).alias("found"))
+    compared = texts.join(found, "doc").select("doc", "text", "found").where(
+        F.exists("found", lambda w: ~w["whole"])).mapInArrow(_cut_segments, "anchor bigint, doc bigint, first int, text binary")
+    parts = compared.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _compare(least), "doc bigint, first int, last int")
-    return whole.unionByName(parts).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
+    return found, parts.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("parts"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 50) -> DataFrame:
@@ -281,7 +292,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
     key_bits = F.shiftleft(F.coalesce(F.col(key).cast("bigint"), F.lit(least_key)), TEXT_BITS)
     doc = key_bits.bitwiseOR(F.xxhash64(utf8(text)).bitwiseAND(F.lit((1 << TEXT_BITS) - 1)))
     texts = docs.select(doc.alias("doc"), utf8(text).alias("text"))
-    kept = F.arrow_udf(_keep, KEPT)(F.col("text"), F.col("cuts"))
+    found, parts = repeated_ranges(texts, least)
+    kept = F.arrow_udf(_keep, KEPT)(F.col("text"), F.col("found"), F.col("parts"))
     back = F.shiftright("doc", TEXT_BITS)
-    return (texts.join(repeated_ranges(texts, least), "doc", "left").withColumn("kept", kept)
+    return (texts.join(found, "doc", "left").join(parts, "doc", "left").withColumn("kept", kept)
             .select(F.when(back != least_key, back).alias(key), "kept.*"))
