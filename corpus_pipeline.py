@@ -35,10 +35,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("component = doc_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each group of near-duplicates, the one with the smallest id.
+
+    A document without an id counts as having a large one made from its text.
+    """
+    made = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 61))
+    known = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("bigint"), made))
+    first = simhash.near_duplicates(known, "_id").where("component = _id").select("_id").distinct()
+    return known.join(first, "_id", "left_semi").dropDuplicates(["_id"]).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
