@@ -182,27 +182,25 @@ def common_strings(data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray
     return order, np.cumsum(parted)
 
 
-def _repeats_in_block(segments: list[tuple[bytes, int]], least: int) -> list[np.ndarray]:
-    """For each (text, document), which of its strings a smaller document has in the block."""
-    data = np.frombuffer(SEPARATOR.join(t for t, _ in segments) + SEPARATOR, np.uint8)
-    lengths = np.array([len(t) + 1 for t, _ in segments])
-    owner = np.repeat(np.array([d for _, d in segments], np.int64), lengths)
-    ends = np.repeat(np.cumsum(lengths) - 1, lengths)
+def repeats_in_block(texts: list[bytes], docs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte ranges of the texts that a text of a smaller document has: number of the text, start, end."""
+    data = np.frombuffer(SEPARATOR.join(texts) + SEPARATOR, np.uint8)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    ends = np.cumsum(lengths)
+    text = np.repeat(np.arange(len(texts)), lengths)
     order, group = common_strings(data, least)
-    whole = order + least <= ends[order]
+    whole = order + least < ends[text[order]]
     order, group = order[whole], group[whole]
+    owner = docs[text[order]]
     begins = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-    smallest = np.repeat(np.minimum.reduceat(owner[order], begins), np.diff(np.append(begins, len(group))))
-    repeated = np.zeros(len(data), bool)
-    repeated[order] = smallest < owner[order]
-    return [part[: len(t) - least + 1] for part, (t, _) in zip(np.split(repeated, np.cumsum(lengths)[:-1]), segments)]
-
-
-def _runs(marks: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
-    """Byte ranges that marked strings cover."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], marks, [False]]).astype(np.int8)))
-    for first, last in zip(edges[::2].tolist(), edges[1::2].tolist()):
-        yield first, last - 1 + least
+    smallest = np.repeat(np.minimum.reduceat(owner, begins), np.diff(np.append(begins, len(group))))
+    repeated = np.zeros(len(data) + 1, np.int8)
+    repeated[order] = smallest < owner
+    # No string starts in the last bytes of a text, so runs of starts stay within one.
+    edges = np.flatnonzero(np.diff(repeated, prepend=0))
+    number = text[edges[::2]]
+    begin = (ends - lengths)[number]
+    return number, edges[::2] - begin, edges[1::2] - 1 + least - begin
 
 
 def _compare(least: int):
@@ -211,12 +209,12 @@ def _compare(least: int):
         block: list[tuple[int, int, bytes]] = []
 
         def compared() -> pa.RecordBatch:
-            marks = _repeats_in_block([(text, doc >> TEXT_BITS) for doc, _, text in block], least) if block else []
-            out = [(doc, first + a, first + b) for (doc, first, _), m in zip(block, marks) if m.any() for a, b in _runs(m, least)]
+            docs, starts = (np.array([segment[i] for segment in block], np.int64) for i in (0, 1))
+            found = repeats_in_block([text for _, _, text in block], docs >> TEXT_BITS, least) if block else [docs] * 3
+            number, first, last = found
             block.clear()
-            columns = list(zip(*out)) or [(), (), ()]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))],
-                                              ["doc", "first", "last"])
+            return pa.RecordBatch.from_arrays([pa.array(docs[number]), pa.array(starts[number] + first, pa.int32()),
+                                               pa.array(starts[number] + last, pa.int32())], ["doc", "first", "last"])
 
         current, size = None, 0
         for batch in batches:
