@@ -54,13 +54,13 @@ def floor_time(c, seconds: int, origin_micros: int = PG_EPOCH_MICROS) -> Column:
 
 
 def signed_be_bytes(c) -> Column:
-    """Big-endian two's-complement bytes (up to 16) as decimal(38,0)."""
+    """Big-endian two's-complement bytes as decimal(38,0); NULL for none and for more than 8."""
     c = _col(c)
     n = F.octet_length(c)
-    unsigned = F.conv(F.hex(c), 16, 10).cast("decimal(38,0)")
+    unsigned = F.conv(F.hex(F.substring(c, 1, 8)), 16, 10).cast("decimal(38,0)")
     first = F.conv(F.hex(F.substring(c, 1, 1)), 16, 10).cast("int")
-    span = F.pow(F.lit(256), n).cast("decimal(38,0)")
-    return F.when(n == 0, F.lit(None).cast("decimal(38,0)")).when(
+    span = F.pow(F.lit(256), F.least(n, F.lit(8))).cast("decimal(38,0)")
+    return F.when((n == 0) | (n > 8), F.lit(None).cast("decimal(38,0)")).when(
         first >= 128, unsigned - span
     ).otherwise(unsigned)
 

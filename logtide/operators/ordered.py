@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 CHUNK = "__chunk"
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
+MOST_SPARSE = 1000  # chunk numbers per chunk wanted, at most
 
 
 def _order_number(df: DataFrame, col: str) -> Column:
@@ -36,16 +37,21 @@ def _order_number(df: DataFrame, col: str) -> Column:
 def chunk_width(df: DataFrame, order_col: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> float:
     """Width of an order-value chunk holding about ``rows_per_chunk`` rows.
 
-    One aggregate over the order column (min, max, count); the result is a
-    single row, so nothing large reaches the driver.
+    One aggregate over the order column; the result is a single row, so
+    nothing large reaches the driver. The width follows the middle 98% of the
+    values, so a few far outliers get chunks of their own and do not widen the
+    others. Chunks are sparse numbers; their count stays within a fixed multiple
+    of the number wanted.
     """
     num = _order_number(df, order_col)
-    row = df.agg(F.min(num).alias("lo"), F.max(num).alias("hi"), F.count(num).alias("n")).first()
+    row = df.agg(F.min(num).alias("lo"), F.max(num).alias("hi"), F.count(num).alias("n"),
+                 F.percentile_approx(num, [0.01, 0.99], 1000).alias("middle")).first()
     if row is None or row["n"] in (None, 0) or row["lo"] is None:
         return 1.0
-    span = float(row["hi"]) - float(row["lo"]) + 1.0
     chunks = max(1, math.ceil(row["n"] / float(rows_per_chunk)))
-    return max(1.0, span / chunks)
+    whole = (float(row["hi"]) - float(row["lo"]) + 1.0) / chunks
+    middle = (float(row["middle"][1]) - float(row["middle"][0]) + 1.0) / chunks
+    return max(1.0, middle, whole / MOST_SPARSE)
 
 
 def with_chunk(df: DataFrame, order_col: str, width: float | None = None) -> DataFrame:
@@ -59,6 +65,13 @@ def _ordered_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
+def _carried(rows: DataFrame, summary: DataFrame, part: Sequence[str]) -> DataFrame:
+    """Join each row with its chunk's summary; a NULL key is a key like any other."""
+    renamed = summary.select(*[F.col(c).alias(f"__on_{c}") if c in part else F.col(c) for c in summary.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"__on_{c}")) for c in part]
+    return rows.join(renamed, same, "left").drop(*[f"__on_{c}" for c in part])
+
+
 def neighbours(
     df: DataFrame,
     keys: Sequence[str],
@@ -97,7 +110,7 @@ def neighbours(
     if nxt:
         summary = summary.withColumn("__carry_next", F.lead("__first").over(ws))
         carry_cols.append("__carry_next")
-    out = out.join(summary.select(*carry_cols), on=part, how="left")
+    out = _carried(out, summary.select(*carry_cols), part)
     if prev:
         out = out.withColumn(prev, F.coalesce("__in_prev", "__carry_prev")).drop("__in_prev", "__carry_prev")
     if nxt:
@@ -152,7 +165,7 @@ def running(
         carry.append(F.max(f"__s_{name}").over(ws).alias(f"__c_{name}"))
     for name in lasts:
         carry.append(F.last(f"__s_{name}", ignorenulls=True).over(ws).alias(f"__c_{name}"))
-    out = out.join(summary.select(*carry), on=part, how="left")
+    out = _carried(out, summary.select(*carry), part)
     for name in sums:
         out = out.withColumn(
             name,

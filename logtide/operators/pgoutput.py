@@ -125,6 +125,9 @@ def _parse_bodies(values: pd.Series) -> pd.DataFrame:
     })
 
 
+VALID_MICROS = (-62_135_596_800_000_000, 253_402_300_799_999_999)
+
+
 def _be_int(value: Column, start: int, length: int, signed: bool = True) -> Column:
     return F.conv(F.hex(F.substring(value, start, length)), 16, -10 if signed else 10).cast("long")
 
@@ -135,18 +138,20 @@ def frames(raw: DataFrame) -> DataFrame:
     tag = F.substring("value", 1, 1).cast("string")
     length = F.octet_length("value")
     begin_ok = (tag == "B") & (length >= MIN_BEGIN_BYTES)
-    commit = F.timestamp_micros(_be_int(F.col("value"), 10, 8) + F.lit(PG_EPOCH_MICROS))
+    # Corrupt times beyond the years 1 to 9999 count as missing.
+    micros = F.try_add(_be_int(F.col("value"), 10, 8), F.lit(PG_EPOCH_MICROS))
+    commit = F.when(micros.between(*VALID_MICROS), F.timestamp_micros(micros))
     return (
         f.withColumn("tag", tag)
         .withColumn("frame_bytes", length.cast("int"))
         .withColumn("begin_ts", F.when(begin_ok, commit))
-        .withColumn("begin_seq", F.when(begin_ok, F.col("seq")))
+        .withColumn("begin_seq", F.when(tag == "B", F.col("seq")))
         .withColumn("rel_id", F.when(tag.isin("R", "I", "U", "D") & (length >= 5), _be_int(F.col("value"), 2, 4, False)))
     )
 
 
 def with_commit_time(fr: DataFrame, width: float | None = None) -> DataFrame:
-    """Attach the commit time and position of the latest valid Begin frame."""
+    """Attach the commit time of the latest valid Begin frame, and the position of the latest of any length."""
     return running(
         fr, ["stream_id"], ["seq"],
         lasts={"commit_ts": F.col("begin_ts"), "txn_seq": F.col("begin_seq")},
@@ -300,7 +305,7 @@ def observations(raw: DataFrame, run_label: str | None = None,
         queries = FAN_OUT_QUERIES[:1]
     rows = _orders(resolved_rows(raw, with_ordinal=False)).where(F.col("tag").isin("I", "U"))
     cols, cells = F.col("columns"), F.col("body.new_cells")
-    amount = F.coalesce(_cell(cols, cells, "amount").try_cast("double"), F.lit(0.0))
+    amount = F.nanvl(F.coalesce(_cell(cols, cells, "amount").try_cast("double"), F.lit(0.0)), F.lit(0.0))
     status = _cell(cols, cells, "status")
     suffix = f" [{run_label}]" if run_label else ""
     tags = [F.lit(NOTES + suffix)]

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from logtide.operators.ordered import neighbours
 from logtide.schemas import PROJECTED_ROW
+from logtide.session import work_dir
 
 # Senders run on executors; ship this module's functions by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -300,7 +301,8 @@ def deliver_reactions(reactions: DataFrame, sender: Sender, partitions: int | No
 
     Reactions are hash-partitioned by (query_id, order_id) and sorted by
     (seq, ordinal) within each partition, so each key's sends happen in log
-    order on one task while different keys go out in parallel.
+    order on one task while different keys go out in parallel. The sends run
+    now, and their outcomes are stored: using the result sends nothing again.
     """
     parts = partitions or reactions.sparkSession.sparkContext.defaultParallelism
     ordered = reactions.repartition(parts, "query_id", "order_id").sortWithinPartitions(
@@ -322,7 +324,9 @@ def deliver_reactions(reactions: DataFrame, sender: Sender, partitions: int | No
         finally:
             sender.close()
 
-    return ordered.mapInPandas(run, DELIVERY_SCHEMA)
+    outcomes = work_dir(reactions.sparkSession, "deliveries")
+    ordered.mapInPandas(run, DELIVERY_SCHEMA).write.mode("overwrite").parquet(outcomes)
+    return reactions.sparkSession.read.schema(DELIVERY_SCHEMA).parquet(outcomes)
 
 
 def reaction_requests(reactions: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logtide.operators import dashboard, debezium, metrics, pgoutput, reports, standing, tables, wal2json, webhook
 from logtide.operators.ordered import chunk_width
-from logtide.session import ensure_utc
+from logtide.session import ensure_utc, work_dir
 from logtide.sources import read_table
 
 
@@ -278,14 +278,24 @@ def payload_size(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
 
 # --- tables -------------------------------------------------------------------
 
-def load_orders(spark: SparkSession, tables_dir: str, at: dt.datetime = tables.DEFAULT_LOAD_TIME) -> DataFrame:
-    """The loaded orders table from the raw batch."""
-    return tables.load_orders(_t(spark, tables_dir, "shop_orders"), at)[0]
+def _write_load(loaded: DataFrame, rejected: DataFrame, folder: str | None, name: str) -> DataFrame:
+    """Write a loaded table and, beside it, the rows it refused; return the stored table."""
+    folder = folder or work_dir(loaded.sparkSession, name)
+    loaded.write.mode("overwrite").parquet(f"{folder}/loaded")
+    rejected.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return loaded.sparkSession.read.schema(loaded.schema).parquet(f"{folder}/loaded")
 
 
-def load_customers(spark: SparkSession, tables_dir: str, at: dt.datetime = tables.DEFAULT_LOAD_TIME) -> DataFrame:
-    """The loaded customers table from the raw batch."""
-    return tables.load_customers(_t(spark, tables_dir, "shop_customers"), at)[0]
+def load_orders(spark: SparkSession, tables_dir: str, at: dt.datetime = tables.DEFAULT_LOAD_TIME,
+                folder: str | None = None) -> DataFrame:
+    """Load the raw batch into the orders table, written with its quarantine below ``folder``."""
+    return _write_load(*tables.load_orders(_t(spark, tables_dir, "shop_orders"), at), folder, "orders")
+
+
+def load_customers(spark: SparkSession, tables_dir: str, at: dt.datetime = tables.DEFAULT_LOAD_TIME,
+                   folder: str | None = None) -> DataFrame:
+    """Load the raw batch into the customers table, written with its quarantine below ``folder``."""
+    return _write_load(*tables.load_customers(_t(spark, tables_dir, "shop_customers"), at), folder, "customers")
 
 
 def orders_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

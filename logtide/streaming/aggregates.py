@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.functions import floor_time, round_half_away
+from logtide.functions import PG_EPOCH_MICROS, round_half_away
 from logtide.operators.quantiles import weighted_percentiles
 from logtide.sources import read_stream
 from logtide.streaming.storage import batch_path, path_exists
@@ -55,8 +55,11 @@ def streaming_throughput(spark: SparkSession, source: str, out: str, checkpoint:
     stream = read_stream(spark, source, "benchmark_events", max_files_per_trigger)
     if watermark:
         stream = stream.withWatermark("observed_at", watermark)
-    counts = stream.groupBy("approach", floor_time(F.col("observed_at"), width_seconds).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("events_in_window")
+    # A window of the event time itself keeps the watermark; buckets count from 2000-01-01.
+    start = f"{PG_EPOCH_MICROS // 1_000_000 % width_seconds} seconds"
+    bucket = F.window("observed_at", f"{width_seconds} seconds", startTime=start).alias("bucket")
+    counts = stream.groupBy("approach", bucket).agg(F.count(F.lit(1)).alias("events_in_window")).select(
+        "approach", F.col("bucket.start").alias("window_start"), "events_in_window"
     )
 
     _run(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_write_updates(out)))
