@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.operators import dashboard, debezium, metrics, pgoutput, reports, standing, tables, wal2json, webhook
+from logtide.operators import dashboard, debezium, metrics, monitoring, pgoutput, reports, standing, tables, wal2json, webhook
 from logtide.operators.ordered import chunk_width
 from logtide.session import ensure_utc, work_dir
 from logtide.sources import read_table
@@ -208,6 +208,21 @@ def latency_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.latency_by_stage(_obs(spark, tables_dir), _t(spark, tables_dir, "benchmark_runs"))
 
 
+def latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations per approach in fixed latency bands."""
+    return monitoring.latency_histogram(_obs(spark, tables_dir))
+
+
+def observation_gaps(spark: SparkSession, tables_dir: str, max_gap: float = 5.0) -> DataFrame:
+    """Intervals of benchmark runs in which the consumer stalled."""
+    return monitoring.observation_gaps(_obs(spark, tables_dir), _t(spark, tables_dir, "benchmark_runs"), max_gap)
+
+
+def delivery_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery attempts, failures and outcomes per reaction route."""
+    return monitoring.delivery_retries(_t(spark, tables_dir, "reaction_deliveries"))
+
+
 def tag_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations with missing run ids filled from covering runs."""
     return reports.tag_runs(_obs(spark, tables_dir), _t(spark, tables_dir, "benchmark_runs"))

@@ -130,7 +130,7 @@ def test_pgoutput_frames(spark):
         (4, b"I" + struct.pack(">I", 9) + b"N" + _tuple(["10", "750.00", "PAID"])),
         (5, b"U" + struct.pack(">I", 9) + b"O" + _tuple(["10", "750.00", "PAID"]) + b"N" + _tuple(["10", "<u>", "SHIPPED"])),
         (6, b"D" + struct.pack(">I", 9) + b"K" + _tuple(["10", None, None])),
-        (7, b"B" + b"\0" * 8),  # a short Begin: ignored
+        (7, b"B" + b"\0" * 8),  # a short Begin: has no time, but starts a transaction
         (8, _relation(11, "other", "orders", cols)),
         (9, b"I" + struct.pack(">I", 11) + b"N" + _tuple(["12", "5.00", "PAID"])),
         (10, _relation(9, "public", "orders", cols + ["channel"])),
@@ -144,7 +144,7 @@ def test_pgoutput_frames(spark):
     assert set(changes) == {4, 5, 6, 11}
     assert changes[5].unchanged == ["amount"] and changes[5].amount is None and changes[5].status == "SHIPPED"
     assert changes[6].op == "DELETE" and changes[6].order_id == 10
-    assert [changes[s].ordinal for s in (4, 5, 6, 11)] == [0, 1, 2, 4]
+    assert [changes[s].ordinal for s in (4, 5, 6, 11)] == [0, 1, 2, 1]
     assert changes[11].channel == "wëb"
     obs = pgoutput.observations(raw).collect()
     notes = sorted((r.source_event_id, r.notes) for r in obs)
