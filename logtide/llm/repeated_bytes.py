@@ -22,9 +22,10 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from logtide.llm.common import utf8
 
@@ -100,7 +101,7 @@ def _anchor_rows(least: int):
 
 # place holds the first string and, in the low bits, the number of strings: few and similar bytes to shuffle.
 SEGMENTS = "doc bigint, anchor bigint, checksum bigint, place bigint"
-RANGES = "doc bigint, anchor bigint, first int, last int, whole boolean"
+RANGES = "doc bigint, anchor bigint, range bigint, whole boolean"
 
 
 def _segments(*columns: np.ndarray) -> pa.RecordBatch:
@@ -140,8 +141,8 @@ def _sort_out(least: int):
             first, whole = place[found] >> PLACE_BITS, later[found]
             last = first + (place[found] & ((1 << PLACE_BITS) - 1)) - 1 + least
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[found]), pa.array(np.where(whole, 0, anchor[found])), pa.array(first, pa.int32()),
-                 pa.array(last, pa.int32()), pa.array(whole)], ["doc", "anchor", "first", "last", "whole"])
+                [pa.array(doc[found]), pa.array(np.where(whole, 0, anchor[found])), pa.array((first << 32) + last),
+                 pa.array(whole)], ["doc", "anchor", "range", "whole"])
     return run
 
 
@@ -213,8 +214,8 @@ def _compare(least: int):
             found = repeats_in_block([text for _, _, text in block], docs >> TEXT_BITS, least) if block else [docs] * 3
             number, first, last = found
             block.clear()
-            return pa.RecordBatch.from_arrays([pa.array(docs[number]), pa.array(starts[number] + first, pa.int32()),
-                                               pa.array(starts[number] + last, pa.int32())], ["doc", "first", "last"])
+            ranges = ((starts[number] + first) << 32) + starts[number] + last
+            return pa.RecordBatch.from_arrays([pa.array(docs[number]), pa.array(ranges)], ["doc", "range"])
 
         current, size = None, 0
         for batch in batches:
@@ -229,12 +230,27 @@ def _compare(least: int):
     return run
 
 
+def _ends(number: int) -> tuple[int, int]:
+    """A range from its number, which holds the first byte above the end."""
+    return number >> 32, number & 0xFFFFFFFF
+
+
+def _packed(texts: pa.Array) -> pa.Array:
+    """Texts compressed, as they are shuffled whole."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([pack(t.as_py()) for t in texts], pa.binary())
+
+
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts of the wanted segments."""
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+    kinds, unpack = [pa.int64(), pa.int64(), pa.int32(), pa.binary()], zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        out = [(w["anchor"], doc, w["first"], text[w["first"]: w["last"]])
-               for doc, text, found in zip(*[c.to_pylist() for c in batch.columns]) for w in found if not w["whole"]]
+        out = []
+        for doc, packed, wanted in zip(*[c.to_pylist() for c in batch.columns]):
+            text = unpack(packed)
+            for w in wanted:
+                first, last = _ends(w["range"])
+                out.append((w["anchor"], doc, first, text[first:last]))
         columns = list(zip(*out)) or [()] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "doc", "first", "text"])
 
@@ -243,13 +259,12 @@ KEPT = StructType([StructField("n_bytes", LongType()), StructField("n_removed",
                    StructField("kept_sha256", StringType())])
 
 
-def _keep(texts: pa.Array, found: pa.Array, parts: pa.Array) -> pa.Array:
+def _keep(texts: pa.Array, whole: pa.Array, parts: pa.Array) -> pa.Array:
     """Each text less its repeated ranges: sizes, number of maximal runs removed, and checksum of what is left."""
-    out = []
-    for text, segments, ranges in zip(texts.to_pylist(), found.to_pylist(), parts.to_pylist()):
-        kept, at, spans = [], 0, 0
-        cuts = [r for r in segments or () if r["whole"]] + (ranges or [])
-        for first, last in sorted((r["first"], r["last"]) for r in cuts):
+    out, unpack = [], zstandard.ZstdDecompressor().decompress
+    for packed, *ranges in zip(texts.to_pylist(), whole.to_pylist(), parts.to_pylist()):
+        text, kept, at, spans = unpack(packed), [], 0, 0
+        for first, last in map(_ends, sorted(n for r in ranges for n in r or ())):
             if first > at or not spans:
                 kept.append(text[at:first])
                 spans += 1
@@ -261,20 +276,20 @@ def _keep(texts: pa.Array, found: pa.Array, parts: pa.Array) -> pa.Array:
         [pa.array(c, pa.int64()) for c in columns[:3]] + [pa.array(columns[3], pa.string())], KEPT.names)
 
 
-def repeated_ranges(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """(doc, text) -> (doc, found) and (doc, parts).
+def repeated_ranges(texts: DataFrame, packed: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """(doc, text), and the same compressed -> (doc, whole, compare) and (doc, parts).
 
-    found are the segments that smaller documents have whole, and those that
-    had to be compared; parts are the repeated byte ranges within the latter.
+    whole are the segments that smaller documents have whole, compare those
+    that had to be compared, and parts the repeated ranges within the latter.
     """
-    sorted_ = texts.mapInArrow(_anchor_rows(least), SEGMENTS).repartition("anchor").sortWithinPartitions("anchor", "doc")
-    found = sorted_.mapInArrow(_sort_out(least), RANGES).groupBy("doc").agg(
-        F.collect_list(F.struct("anchor", "first", "last", "whole")).alias("found"))
-    compared = texts.join(found, "doc").select("doc", "text", "found").where(
-        F.exists("found", lambda w: ~w["whole"])).mapInArrow(_cut_segments, "anchor bigint, doc bigint, first int, text binary")
-    parts = compared.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _compare(least), "doc bigint, first int, last int")
-    return found, parts.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("parts"))
+    segments = texts.mapInArrow(_anchor_rows(least), SEGMENTS).repartition("anchor").sortWithinPartitions("anchor", "doc")
+    found = segments.mapInArrow(_sort_out(least), RANGES).groupBy("doc").agg(
+        F.collect_list(F.when(F.col("whole"), F.col("range"))).alias("whole"),
+        F.collect_list(F.when(~F.col("whole"), F.struct("anchor", "range"))).alias("compare"))
+    compared = packed.join(found, "doc").where(F.size("compare") > 0).select("doc", "text", "compare").mapInArrow(
+        _cut_segments, "anchor bigint, doc bigint, first int, text binary")
+    parts = compared.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare(least), "doc bigint, range bigint")
+    return found, parts.groupBy("doc").agg(F.collect_list("range").alias("parts"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = 50) -> DataFrame:
@@ -290,8 +305,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
     key_bits = F.shiftleft(F.coalesce(F.col(key).cast("bigint"), F.lit(least_key)), TEXT_BITS)
     doc = key_bits.bitwiseOR(F.xxhash64(utf8(text)).bitwiseAND(F.lit((1 << TEXT_BITS) - 1)))
     texts = docs.select(doc.alias("doc"), utf8(text).alias("text"))
-    found, parts = repeated_ranges(texts, least)
-    kept = F.arrow_udf(_keep, KEPT)(F.col("text"), F.col("found"), F.col("parts"))
+    packed = texts.select("doc", F.arrow_udf(_packed, BinaryType())(F.col("text")).alias("text"))
+    found, parts = repeated_ranges(texts, packed, least)
+    kept = F.arrow_udf(_keep, KEPT)(F.col("text"), F.col("whole"), F.col("parts"))
     back = F.shiftright("doc", TEXT_BITS)
-    return (texts.join(found, "doc", "left").join(parts, "doc", "left").withColumn("kept", kept)
+    return (packed.join(found, "doc", "left").join(parts, "doc", "left").withColumn("kept", kept)
             .select(F.when(back != least_key, back).alias(key), "kept.*"))
