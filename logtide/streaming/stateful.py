@@ -1,28 +1,31 @@
 """Stateful stream jobs whose state lives in versioned tables.
 
 ``maintain_orders`` merges each micro-batch of decoded changes into the
-orders table; ``standing_queries`` keeps each standing query's result set
-across micro-batches and re-reads the query registry every batch, so new
-queries start without restarting the stream. Both keep, per key, the log
-position of the last applied change and ignore changes at or below it, so a
-replayed micro-batch changes nothing. Every batch writes a new version
-folder and then publishes it; the previous version stays readable.
+orders table. It keeps, per order, the log position of the last applied change
+and ignores changes at or below it, so a replayed micro-batch changes nothing.
+
+``run_standing_queries`` keeps the last change of each order that a query saw,
+and re-reads the query registry every micro-batch, so new queries start without
+restarting the stream. An order with a change that arrives late is evaluated
+again from its stored changes, and the new result changes replace the old ones.
+
+Every batch writes a new version folder and then publishes it; the previous
+version stays readable.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtide.operators import standing, tables, wal2json
-from logtide.operators.ordered import neighbours
 from logtide.schemas import PROJECTED_ROW
 from logtide.sources import read_stream
-from logtide.streaming.ingest import PATHS, unseen, write_ledger
+from logtide.streaming.ingest import keep_arrivals
 from logtide.streaming.storage import (
     batch_path,
     path_exists,
@@ -81,15 +84,14 @@ def seed_orders(spark: SparkSession, base: DataFrame, root: str) -> None:
     publish_version(spark, root, -1, {"previous": None})
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, work: str) -> None:
-    fresh = unseen(spark, batch, PATHS["wal2json"], f"{work}/ledger", batch_id)
-    changes = wal2json.decode_changes(fresh.drop("__bucket"))
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
+    # A change seen before is not newer than the stored position of its order.
+    changes = wal2json.decode_changes(batch)
     base_v = _base_version(spark, root, batch_id)
     current = spark.read.parquet(version_path(root, base_v))
     merged = merge_changes(current, changes)
     merged.write.mode("overwrite").parquet(version_path(root, batch_id))
     publish_version(spark, root, batch_id, {"previous": base_v})
-    write_ledger(fresh, PATHS["wal2json"], f"{work}/ledger", batch_id)
 
 
 def read_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -107,7 +109,7 @@ def maintain_orders(spark: SparkSession, base: DataFrame, source: str, root: str
     stream = read_stream(spark, source, "wal2json_log", max_files_per_trigger)
     q = (
         stream.writeStream.option("checkpointLocation", f"{checkpoint}/progress")
-        .foreachBatch(lambda df, bid: merge_batch(spark, df, bid, root, f"{checkpoint}/state"))
+        .foreachBatch(lambda df, bid: merge_batch(spark, df, bid, root))
         .trigger(availableNow=True).start()
     )
     q.awaitTermination()
@@ -124,16 +126,6 @@ REGISTRY_SCHEMA = T.StructType([
     T.StructField("start_ts", T.TimestampType()),
 ])
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("query_id", T.StringType()),
-    T.StructField("order_id", T.LongType()),
-    T.StructField("row", PROJECTED_ROW),
-    T.StructField("in_result", T.BooleanType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("ordinal", T.IntegerType()),
-])
-
-
 def register_query(spark: SparkSession, registry: str, query: standing.StandingQuery) -> None:
     """Add (or replace) a standing query; running streams pick it up next batch."""
     row = [(query.query_id, query.predicate, query.start)]
@@ -153,75 +145,73 @@ def _registered(spark: SparkSession, registry: str) -> list[standing.StandingQue
     return [standing.StandingQuery(r["query_id"], r["predicate"], r["start_ts"]) for r in sorted(rows, key=lambda r: r["query_id"])]
 
 
-def standing_batch(changes: DataFrame, state: DataFrame | None, q: standing.StandingQuery) -> tuple[DataFrame, DataFrame]:
-    """Result changes of one query for a batch, and the query's new key state."""
-    visible = changes.where(F.col("order_id").isNotNull())
-    if q.start is not None:
-        visible = visible.where(F.col("commit_ts") >= F.lit(q.start))
-    hit = F.coalesce(F.expr(f"({q.predicate})"), F.lit(False)) & F.col("op").isin("INSERT", "UPDATE")
-    rows = visible.select(
-        "order_id", "seq", "ordinal", "commit_ts", standing.projected().cast(PROJECTED_ROW).alias("__row"),
-        hit.alias("__m"), F.lit(False).alias("__seed"),
-    )
-    if state is not None:
-        seeds = state.where(F.col("query_id") == q.query_id).join(rows.select("order_id").distinct(), "order_id", "left_semi")
-        seed_rows = seeds.select(
-            "order_id", "seq", "ordinal", F.lit(None).cast("timestamp").alias("commit_ts"),
-            F.col("row").alias("__row"), F.col("in_result").alias("__m"), F.lit(True).alias("__seed"),
-        )
-        # Changes at or below a key's stored position were applied before (replay).
-        rows = rows.join(seeds.select("order_id", F.struct("seq", "ordinal").alias("__pos")), "order_id", "left").where(
-            F.col("__pos").isNull() | (F.struct("seq", "ordinal") > F.col("__pos"))
-        ).drop("__pos")
-        rows = rows.unionByName(seed_rows)
-    linked = neighbours(rows, ["order_id"], ["seq", "ordinal"], ["__row", "__m"], prev="_prev")
-    prev_in = F.coalesce(F.col("_prev.__m"), F.lit(False))
-    before, after, cur = F.col("_prev.__row"), F.col("__row"), F.col("__m")
-    kind = (
-        F.when(~prev_in & cur, F.lit("added"))
-        .when(prev_in & cur & ~before.eqNullSafe(after), F.lit("updated"))
-        .when(prev_in & ~cur, F.lit("deleted"))
-    )
-    out = linked.where(~F.col("__seed")).select(
-        F.lit(q.query_id).alias("query_id"), "order_id", "seq", "ordinal", kind.alias("kind"),
-        F.when(kind.isin("updated", "deleted"), before).alias("before"),
-        F.when(kind.isin("added", "updated"), after).alias("after"),
-        "commit_ts",
-    ).where(F.col("kind").isNotNull())
-    new_state = rows.groupBy("order_id").agg(
-        F.max_by(F.struct("__row", "__m", "seq", "ordinal"), F.struct("seq", "ordinal")).alias("__l")
-    ).select(
-        F.lit(q.query_id).alias("query_id"), "order_id", F.col("__l.__row").alias("row"),
-        F.col("__l.__m").alias("in_result"), F.col("__l.seq").alias("seq"), F.col("__l.ordinal").alias("ordinal"),
-    )
-    return out, new_state
+def _queries_since(spark: SparkSession, registry: str, root: str, batch_id: int) -> dict[str, int]:
+    """For each registered query, the first micro-batch that it sees."""
+    text = read_text(spark, f"{root}/tails/_LATEST")
+    known = json.loads(text)["since"] if text else {}
+    return {q.query_id: min(known.get(q.query_id, batch_id), batch_id) for q in _registered(spark, registry)}
 
 
-def standing_batch_all(spark: SparkSession, batch: DataFrame, batch_id: int, registry: str, root: str, work: str) -> None:
-    fresh = unseen(spark, batch, PATHS["wal2json"], f"{work}/ledger", batch_id)
-    changes = wal2json.decode_changes(fresh.drop("__bucket")).persist()
-    base_v = _base_version(spark, f"{root}/state", batch_id)
-    state = None if base_v is None else spark.read.schema(STATE_SCHEMA).parquet(version_path(f"{root}/state", base_v))
-    outs, states = [], []
+def evaluate(new: DataFrame, history: DataFrame, tails: DataFrame | None,
+             queries: list[standing.StandingQuery]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """New changes under queries that see the same ones -> result changes, late orders, last changes.
+
+    ``tails`` has the last change of each order before. It is the context of
+    the new changes, unless one of them precedes it: such an order is late and
+    evaluated from its whole history.
+    """
+    position = F.struct("seq", "ordinal")
+    if tails is None:
+        late = new.select("order_id").limit(0)
+        rows = new.withColumn("__new", F.lit(True))
+    else:
+        last = tails.select("order_id", position.alias("__last"))
+        late = new.join(last, "order_id").where(position <= F.col("__last")).select("order_id").distinct().checkpoint()
+        context = tails.join(new, "order_id", "left_semi").join(late, "order_id", "left_anti")
+        rows = new.withColumn("__new", F.lit(True)).unionByName(context.select(*new.columns, F.lit(False).alias("__new")))
+        if not late.isEmpty():
+            old = history.join(late, "order_id", "left_semi")
+            rows = rows.unionByName(old.select(*new.columns, F.lit(True).alias("__new")))
+    rows = rows.checkpoint()  # read several times from here
+    out = standing.result_changes(rows, queries, keep=["__new"]).where("__new").drop("__new")
+    whole = F.struct(*new.columns)
+    ends = rows.groupBy("order_id").agg(F.max_by(whole, position).alias("__l")).select("__l.*")
+    return out, late, ends
+
+
+def standing_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registry: str, root: str, work: str) -> None:
+    """Evaluate a micro-batch under all registered queries, grouped by the changes that they see."""
+    keep_arrivals(spark, batch, "wal2json", f"{work}/arrivals", batch_id)
+    # Rows that only replace a later copy bring no change.
+    fresh = spark.read.parquet(batch_path(f"{work}/arrivals", batch_id)).where(F.col("replaces").isNull())
+    changes = wal2json.decode_changes(fresh).where(F.col("order_id").isNotNull())
+    changes.write.mode("overwrite").parquet(batch_path(f"{work}/changes", batch_id))
+    stored = spark.read.parquet(f"{work}/changes").where(F.col("batch") <= batch_id)
+
+    since = _queries_since(spark, registry, root, batch_id)
+    base = _base_version(spark, f"{root}/tails", batch_id)
+    before = None if base is None else spark.read.parquet(version_path(f"{root}/tails", base))
+    groups: dict[str, list[standing.StandingQuery]] = {}
     for q in _registered(spark, registry):
-        out, st = standing_batch(changes, state, q)
+        groups.setdefault(f"{since[q.query_id]} {q.start}", []).append(q)
+    outs, redone, tails = [], [], []
+    for name, queries in groups.items():
+        visible = stored.where(F.col("batch") >= since[queries[0].query_id])
+        if queries[0].start is not None:
+            visible = visible.where(F.col("commit_ts") >= F.lit(queries[0].start))
+        new, history = (visible.where(c).drop("batch") for c in (F.col("batch") == batch_id, F.col("batch") < batch_id))
+        known = None if before is None else before.where(F.col("sees") == name).drop("sees")
+        out, late, ends = evaluate(new, history, known, queries)
         outs.append(out)
-        states.append(st)
+        redone.append(late.withColumn("query_id", F.explode(F.array(*[F.lit(q.query_id) for q in queries]))))
+        if known is not None:
+            ends = ends.unionByName(known.join(new, "order_id", "left_anti").select(*ends.columns))
+        tails.append(ends.withColumn("sees", F.lit(name)))
     if outs:
-        result = outs[0]
-        for o in outs[1:]:
-            result = result.unionByName(o)
-        result.write.mode("overwrite").parquet(batch_path(f"{root}/changes", batch_id))
-        new_state = states[0]
-        for s in states[1:]:
-            new_state = new_state.unionByName(s)
-        if state is not None:
-            touched = new_state.select("query_id", "order_id")
-            new_state = state.join(touched, ["query_id", "order_id"], "left_anti").unionByName(new_state)
-        new_state.write.mode("overwrite").parquet(version_path(f"{root}/state", batch_id))
-        publish_version(spark, f"{root}/state", batch_id, {"previous": base_v})
-    write_ledger(fresh, PATHS["wal2json"], f"{work}/ledger", batch_id)
-    changes.unpersist()
+        for frames, path in ((outs, batch_path(f"{root}/changes", batch_id)), (redone, batch_path(f"{root}/redone", batch_id)),
+                             (tails, version_path(f"{root}/tails", batch_id))):
+            reduce(DataFrame.unionByName, frames).write.mode("overwrite").parquet(path)
+        publish_version(spark, f"{root}/tails", batch_id, {"previous": base, "since": since})
 
 
 RESULT_SCHEMA = T.StructType([
@@ -237,10 +227,13 @@ RESULT_SCHEMA = T.StructType([
 
 
 def read_result_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The result changes of all micro-batches, less those of orders evaluated again later."""
     path = f"{root}/changes"
     if not path_exists(spark, path):
         return spark.createDataFrame([], RESULT_SCHEMA)
-    return spark.read.schema(RESULT_SCHEMA).parquet(path).select(*RESULT_SCHEMA.fieldNames())
+    redone = spark.read.parquet(f"{root}/redone").groupBy("query_id", "order_id").agg(F.max("batch").alias("__from"))
+    return spark.read.parquet(path).join(redone, ["query_id", "order_id"], "left").where(
+        F.col("__from").isNull() | (F.col("batch") >= F.col("__from"))).select(*RESULT_SCHEMA.fieldNames())
 
 
 def run_standing_queries(spark: SparkSession, source: str, registry: str, root: str, checkpoint: str,
@@ -249,14 +242,10 @@ def run_standing_queries(spark: SparkSession, source: str, registry: str, root:
     stream = read_stream(spark, source, "wal2json_log", max_files_per_trigger)
     q = (
         stream.writeStream.option("checkpointLocation", f"{checkpoint}/progress")
-        .foreachBatch(lambda df, bid: standing_batch_all(spark, df, bid, registry, root, f"{checkpoint}/state"))
+        .foreachBatch(lambda df, bid: standing_batch(spark, df, bid, registry, root, f"{checkpoint}/state"))
         .trigger(availableNow=True).start()
     )
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
     return read_result_changes(spark, root)
-
-
-def default_start(query: standing.StandingQuery) -> dt.datetime | None:
-    return query.start

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logtide.operators import debezium, pgoutput, standing, tables, wal2json, webhook
@@ -21,8 +22,8 @@ def sf(spark):
 
 
 def land(spark, df, order_col, parts, root):
-    """Write a table as several files in arrival order, as a landing job would."""
-    rows = df.withColumn("__r", F.row_number().over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col, *df.columns[:2])))
+    """Write a table as several files in order of an expression, as a landing job would."""
+    rows = df.withColumn("__r", F.row_number().over(Window.orderBy(F.expr(order_col), *df.columns[:2])))
     n = rows.count()
     for i in range(parts):
         lo, hi = i * n // parts, (i + 1) * n // parts
@@ -62,6 +63,28 @@ def test_ingest_split_and_restart_equals_batch(spark, sf, capture, table, decode
     assert_frames_match(got.select(*OBS).toPandas(), want.select(*OBS).toPandas())
 
 
+# Orders in which the log arrives: by position backwards, and mixed up.
+ORDERS = {"backwards": "-seq", "mixed": "xxhash64(seq, observed_at)"}
+
+
+@pytest.mark.parametrize("order", ORDERS)
+@pytest.mark.parametrize("capture,table,decoder", [("wal2json", "wal2json_log", wal2json), ("pgoutput", "pgoutput_frames", pgoutput)])
+def test_ingest_out_of_order_equals_batch(spark, sf, capture, table, decoder, order):
+    """Rows and quarantine are those of the whole log, although later parts define what earlier parts mean."""
+    work = tempfile.mkdtemp(prefix=f"disorder-{capture}-")
+    raw = read_table(spark, sf, table)
+    # Every seventh row is delivered again, with a time before its first copy's.
+    again = raw.where("seq % 7 = 0").withColumn("observed_at", F.col("observed_at") - F.expr("interval 3 seconds"))
+    raw = raw.unionByName(again)
+    parts = land(spark, raw, ORDERS[order], 3, f"{work}/parts")
+    for landed in (parts[:2], parts[2:]):
+        stream_dir(landed, f"{work}/landed")
+        ingest.run_ingest(spark, capture, f"{work}/landed", f"{work}/obs", f"{work}/ckpt", quarantine=f"{work}/bad", max_files_per_trigger=1)
+    assert_frames_match(ingest.read_observations(spark, f"{work}/obs").select(*OBS).toPandas(), decoder.observations(raw).select(*OBS).toPandas())
+    want = decoder.rejects(raw)
+    assert_frames_match(spark.read.parquet(f"{work}/bad").select(*want.columns).toPandas(), want.toPandas())
+
+
 def test_streaming_latency_summary_equals_batch(spark, sf):
     from logtide.operators import reports
 
@@ -100,18 +123,39 @@ def test_maintained_table_equals_replay(spark, sf):
     assert_frames_match(got.toPandas(), want.select(*got.columns).toPandas())
 
 
-def test_standing_queries_stream_equals_batch(spark, sf):
+RESULT = ["query_id", "order_id", "seq", "ordinal", "kind", "before", "after", "commit_ts"]
+
+
+@pytest.mark.parametrize("order", ["observed_at", *ORDERS])
+def test_standing_queries_stream_equals_batch(spark, sf, order):
     work = tempfile.mkdtemp(prefix="standing-")
     log = read_table(spark, sf, "wal2json_log")
     landed = f"{work}/landed"
-    stream_dir(land(spark, log, "observed_at", 3, f"{work}/parts"), landed)
+    stream_dir(land(spark, log, ORDERS.get(order, order), 3, f"{work}/parts"), landed)
     for q in standing.RUNTIME_REGISTRY:
         stateful.register_query(spark, f"{work}/registry", q)
     got = stateful.run_standing_queries(spark, landed, f"{work}/registry", f"{work}/results", f"{work}/ckpt",
                                         max_files_per_trigger=1)
     want = standing.result_changes(wal2json.decode_changes(log), standing.RUNTIME_REGISTRY)
-    cols = ["query_id", "order_id", "seq", "ordinal", "kind", "commit_ts"]
-    assert_frames_match(got.select(*cols).toPandas(), want.select(*cols).toPandas())
+    assert got.count() == want.count()
+    assert got.select(*RESULT).exceptAll(want.select(*RESULT)).count() == 0
+
+
+def test_query_added_between_batches_sees_only_later_ones(spark, sf):
+    work = tempfile.mkdtemp(prefix="standing-added-")
+    log = read_table(spark, sf, "wal2json_log")
+    parts = land(spark, log, ORDERS["mixed"], 3, f"{work}/parts")
+    first, added = standing.StandingQuery("all", "true"), standing.StandingQuery("added", "true")
+    for q, landed in ((first, parts[:1]), (added, parts[1:])):
+        stateful.register_query(spark, f"{work}/registry", q)
+        stream_dir(landed, f"{work}/landed")
+        got = stateful.run_standing_queries(spark, f"{work}/landed", f"{work}/registry", f"{work}/results", f"{work}/ckpt",
+                                            max_files_per_trigger=1)
+    seen = spark.read.parquet(*parts[1:]).join(spark.read.parquet(parts[0]), ["stream_id", "seq"], "left_anti")
+    want = standing.result_changes(wal2json.decode_changes(log), [first]).unionByName(
+        standing.result_changes(wal2json.decode_changes(seen), [added]))
+    assert got.count() == want.count()
+    assert got.select(*RESULT).exceptAll(want.select(*RESULT)).count() == 0
 
 
 def test_kafka_shaped_stream_feeds_connector_ingest(spark, sf):
