@@ -434,6 +434,11 @@ def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.counter_resets(_t(spark, tables_dir, "metric_samples"))
 
 
+def replication_lag_series(spark: SparkSession, tables_dir: str, cap_bytes: int = metrics.DEFAULT_CAP_BYTES) -> DataFrame:
+    """Retained WAL of every replication slot over time, with the polls at which it went over the cap."""
+    return metrics.replication_lag_series(_t(spark, tables_dir, "slot_polls"), cap_bytes)
+
+
 def slot_lag(spark: SparkSession, tables_dir: str, cap_bytes: int = metrics.DEFAULT_CAP_BYTES) -> DataFrame:
     """Retained WAL per replication slot."""
     return metrics.slot_lag(_t(spark, tables_dir, "slot_snapshots"), cap_bytes)

@@ -44,6 +44,7 @@ def test_matches_reference_sql(spark, duck, sf001, job, sql):
 
 MORE = [
     (batch.slot_lag, metrics.SLOT_LAG_SQL),
+    (batch.replication_lag_series, metrics.REPLICATION_LAG_SERIES_SQL),
     (batch.publication_summary, metrics.PUBLICATION_SUMMARY_SQL),
     (batch.slot_flush_rate, metrics.SLOT_FLUSH_RATE_SQL),
     (batch.slot_inactive_periods, metrics.SLOT_INACTIVE_PERIODS_SQL),
