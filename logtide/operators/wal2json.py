@@ -81,6 +81,11 @@ def _pick(aligned: str, name: str) -> Column:
     return F.when(pos > 0, F.element_at(F.col(f"{aligned}.values"), pos.cast("int")))
 
 
+def message_times(log: DataFrame) -> DataFrame:
+    """Position and commit time of every valid message, with or without changes."""
+    return parse_messages(log).where("valid").select("stream_id", "seq", parse_instant(F.col("msg.timestamp")).alias("commit_ts"))
+
+
 def explode_changes(messages: DataFrame) -> DataFrame:
     """One row per change item of valid messages, with its 0-based ordinal."""
     return (

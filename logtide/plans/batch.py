@@ -337,7 +337,8 @@ def orders_as_of(spark: SparkSession, tables_dir: str,
                  as_of: dt.datetime = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Orders table as of an instant."""
     base = tables.base_orders(_t(spark, tables_dir, "shop_orders"))
-    return tables.orders_as_of(base, decode_wal2json_changes(spark, tables_dir), as_of, _log_width(spark, tables_dir))
+    times = wal2json.message_times(_t(spark, tables_dir, "wal2json_log"))
+    return tables.orders_as_of(base, decode_wal2json_changes(spark, tables_dir), as_of, _log_width(spark, tables_dir), times)
 
 
 def order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

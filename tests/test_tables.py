@@ -124,6 +124,14 @@ def test_replay_and_as_of_match_sequential_replay(spark):
         assert got == replay(BASE, CHANGES, as_of), day
 
 
+def test_untimed_change_takes_the_time_of_a_message_without_order_changes(spark):
+    base = spark.createDataFrame(BASE, ORDER_SCHEMA)
+    changes = spark.createDataFrame([ch(13, 0, "INSERT", 77, "NEW", None, None)], CHANGE_SCHEMA)
+    messages = spark.createDataFrame([("s", 12, T0 + dt.timedelta(days=3)), ("s", 13, None)], "stream_id string, seq bigint, commit_ts timestamp")
+    has = lambda day: tables.orders_as_of(base, changes, T0 + dt.timedelta(days=day), 3.0, messages).where("id = 77").count()
+    assert (has(2), has(3)) == (0, 1)
+
+
 def test_order_reports_match_python(spark):
     rows = replay(BASE, CHANGES)
     orders = spark.createDataFrame(rows, ORDER_SCHEMA + ", channel string")
