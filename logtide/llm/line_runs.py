@@ -9,9 +9,11 @@ prefix is long enough; the members of an interval are the places where one
 run stands.
 
 A run counts once it has ``min_words`` words. Doubling stops there: a longer
-repeated run is the union of such windows, each of which also stands where the
-long run first stood, so deleting windows deletes maximal runs. In each
-interval the first place, by document and line, stays, and the others go.
+repeated run is the union of the shortest such windows that start or end at one
+of its lines, each of which also stands where the long run first stood, so
+deleting windows deletes maximal runs. Windows by start alone would miss the
+last lines of a run where these have fewer words together. In each interval the
+first place, by document and line, stays, and the others go.
 """
 
 from __future__ import annotations
@@ -30,16 +32,17 @@ WINDOWS = ArrayType(StructType([
 
 
 def windows(text: bytes, min_words: int) -> list[dict]:
-    """From each line, the shortest run with enough words: its name, first and last line."""
+    """The shortest runs with enough words that start or end at each line: name, first and last line."""
     lines = [(i, line, n) for i, line in enumerate(text.split(b"\n")) if (n := len(line.split()))]
     digest = xxhash.xxh3_128_digest
     names = [[digest(line) for _, line, _ in lines]]
     words = np.cumsum([0] + [n for _, _, n in lines])
-    ends = np.searchsorted(words, words[:-1] + min_words)  # one past the last line of the run
+    ends = np.searchsorted(words, words[:-1] + min_words).tolist()  # one past the last line of the run
+    starts = (np.searchsorted(words, words[1:] - min_words, "right") - 1).tolist()
+    runs = {(at, end) for at, end in enumerate(ends) if end <= len(lines)}
+    runs.update((at, end) for end, at in enumerate(starts, 1) if at >= 0)
     found = []
-    for at, end in enumerate(ends.tolist()):
-        if end > len(lines):
-            break
+    for at, end in sorted(runs):
         level = (end - at).bit_length() - 1
         while len(names) <= level:
             half, step = names[-1], 1 << (len(names) - 1)
