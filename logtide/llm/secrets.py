@@ -6,7 +6,9 @@ letters and digits is a candidate. Its encoding (hex, base 36 or base 64) gives
 the alphabet, and three tests ask whether its characters could be independent
 uniform draws from it: a chi-squared test of the symbol counts, a runs test of
 the upper and lower half of the alphabet, and the serial correlation of
-neighbours. Written words, paths and numbered names fail; keys pass.
+neighbours. Written words, paths and numbered names fail; keys pass. Where a
+known form is only part of a token, as in an access key id joined to its secret
+key, what is left of the token is tested by itself too.
 
 Testing many tokens rejects some real keys by chance. Rejections are therefore
 held to a false-discovery rate over the whole corpus, with the step-up rule
@@ -112,9 +114,29 @@ def evidence(token: Column) -> Column:
     return F.when(mixed, _let(F.struct(codes.alias("codes"), size.alias("size")), battery))
 
 
-def _candidates(text: Column) -> Column:
-    """Tokens with an encoding: array<struct<start, kind, end, evidence, class>>."""
-    tested = F.transform(_matches(text, TOKEN), lambda m: F.struct(
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with as many spaces in place of each span."""
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(done: Column, span: Column) -> Column:
+        start, end = F.greatest(done["at"], span["start"]), F.greatest(done["at"], span["end"])
+        kept = F.substring(text, done["at"] + 1, start - done["at"])
+        return F.struct(end.alias("at"), F.concat(done["out"], kept, F.repeat(F.lit(" "), end - start)).alias("out"))
+
+    return F.aggregate(spans, begin, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+
+
+def _covered(span: Column, others: Column) -> Column:
+    """Whether spans sorted by start cover all of another one together."""
+    reach = F.aggregate(others, span["start"], lambda at, o: F.when(o["start"] <= at, F.greatest(at, o["end"])).otherwise(at))
+    return reach >= span["end"]
+
+
+def _candidates(text: Column, known: Column) -> Column:
+    """Tokens with an encoding, whole and without known forms: array<struct<start, kind, end, evidence, class>>."""
+    whole = _matches(text, TOKEN)
+    tokens = F.when(F.size(known) > 0, F.array_union(whole, _matches(_blanked(text, known), TOKEN))).otherwise(whole)
+    tested = F.transform(tokens, lambda m: F.struct(
         m["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), m["end"].alias("end"),
         evidence(m["value"]).alias("evidence"),
         F.floor(F.log2(m["end"] - m["start"]) * 2).cast("int").alias("class")))
@@ -127,7 +149,8 @@ def cutoffs(docs: DataFrame, text: str = "text", rate: float = FALSE_DISCOVERIES
     The step-up rule needs only counts per class and step of evidence, which
     are few whatever the corpus.
     """
-    tokens = docs.select(F.explode(_candidates(text_or_empty(text))).alias("t")).select("t.class", "t.evidence")
+    body = text_or_empty(text)
+    tokens = docs.select(F.explode(_let(known_forms(body), lambda known: _candidates(body, known))).alias("t")).select("t.class", "t.evidence")
     counts: dict[int, dict[int, int]] = {}
     for r in tokens.groupBy("class", "evidence").agg(F.count("*").alias("n")).collect():
         counts.setdefault(r["class"], {})[r["evidence"]] = r["n"]
@@ -145,21 +168,22 @@ def find_secrets(docs: DataFrame, text: str = "text", rate: float = FALSE_DISCOV
     """Add columns ``known_`` and ``secrets_``, arrays of struct<start, kind, end>.
 
     kind is the position in KINDS. secrets_ holds the known forms and the random tokens
-    that touch none of them, sorted by start and kind. A null or empty text has
+    that reach beyond them, sorted by start and kind. A null or empty text has
     empty arrays. Rows are never dropped, repeated or reordered, and other
     columns stay; existing columns of these two names are replaced.
     """
     limits = cutoffs(docs, text, rate)
     limit = lambda c: reduce(lambda done, kv: done.when(c == kv[0], kv[1]), sorted(limits.items()), F.when(F.lit(False), 0))
     body = text_or_empty(text)
-    random = F.coalesce(F.filter(_candidates(body), lambda t: t["evidence"] < limit(t["class"])), F.array())
+    random = lambda known: F.coalesce(F.filter(_candidates(body, known), lambda t: t["evidence"] < limit(t["class"])), F.array())
 
     def combine(v: Column) -> Column:
-        free = F.filter(v["random"], lambda t: ~F.exists(v["known"], lambda k: (k["start"] < t["end"]) & (k["end"] > t["start"])))
+        inside = lambda t, o: (o["start"] <= t["start"]) & (o["end"] >= t["end"]) & (o["end"] - o["start"] > t["end"] - t["start"])
+        free = F.filter(v["random"], lambda t: ~_covered(t, v["known"]) & ~F.exists(v["random"], lambda o: inside(t, o)))
         added = F.transform(free, lambda t: F.struct(t["start"].alias("start"), t["kind"].alias("kind"), t["end"].alias("end")))
         return F.struct(v["known"].alias("known"), F.array_sort(F.concat(v["known"], added.cast(SPAN))).alias("all"))
 
-    both = _let(F.struct(known_forms(body).alias("known"), random.alias("random")), combine)
+    both = _let(known_forms(body), lambda known: _let(F.struct(known.alias("known"), random(known).alias("random")), combine))
     return (docs.drop("known_", "secrets_").withColumn("_s", both)
             .withColumn("known_", F.col("_s.known")).withColumn("secrets_", F.col("_s.all")).drop("_s"))
 
