@@ -37,12 +37,13 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id.
 
-    A document without an id counts as having a large one made from its text.
+    A document without an id counts as having the largest. Unlike documents may share an id,
+    so the hash of the text tells them apart.
     """
-    made = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 61))
-    known = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("bigint"), made))
-    first = simhash.near_duplicates(known, "_id").where("component = _id").select("_id").distinct()
-    return known.join(first, "_id", "left_semi").dropDuplicates(["_id"]).select(*docs.columns)
+    place = F.struct(F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1)).alias("id"), F.xxhash64("text").alias("digest"))
+    known = docs.withColumn("_place", place)
+    first = simhash.near_duplicates(known, "_place").where("component = _place").select("_place").distinct()
+    return known.join(first, "_place", "left_semi").dropDuplicates(["_place"]).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
