@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import bulk_packing, byte_bpe, line_runs, packed_output, quality, repeated_bytes, secrets, simhash, spotsigs, warc
-from logtide.llm.common import read
+from logtide.llm import (
+    bulk_packing, byte_bpe, fill_in_middle, line_runs, packed_output, quality, repeated_bytes, secrets, sharding, simhash, spotsigs, warc,
+    whitening)
+from logtide.llm.common import read, utf8
 from logtide.llm.tokens import ranks_path
 
 
@@ -79,3 +81,32 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that earlier documents have."""
     return repeated_bytes.remove_repeats(read(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str, most: int = 32) -> DataFrame:
+    """The strongest whitened components of each embedding, with the share of the variance that each explains."""
+    usable = read(spark, tables_dir, "embeddings", "vec_id", "embedding").where(whitening.usable("embedding"))
+    vectors = usable.select("vec_id", whitening.in_steps("embedding", 64, 1_000_000).alias("x"))
+    model = whitening.fit(vectors, "x", most)
+    error = whitening.identity_error(vectors, "x", model)
+    shares = F.array(*[F.lit(float(e / model.trace)) for e in model.eigenvalues]).cast("array<double>")
+    rows = whitening.whiten(vectors, "x", "vec_id", model).select("*", F.posexplode("whitened").alias("place", "value"))
+    return rows.select(
+        F.col("key").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"),
+        F.col("deviation").cast("bigint").alias("deviation"), F.col("value").alias("whitened"),
+        F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
+    """Shuffle all documents into shards, and say where each would be with one shard more."""
+    written = sharding.write_shards(read(spark, tables_dir, "documents", "doc_id", "text"), shards)
+    text = utf8("record.text")
+    return written.select(
+        "record.doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"),
+        sharding.shard_of(F.col("record.doc_id"), shards + 1).alias("grown_shard"))
+
+
+def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of the documents rearranged for filling in their middle, and of the texts restored from them."""
+    return fill_in_middle.digests(fill_in_middle.rearrange(read(spark, tables_dir, "documents", "doc_id", "text")))
