@@ -22,6 +22,7 @@ from logtide.session import work_dir
 
 SEED = 42
 BUCKET_BYTES = 16 << 20
+MOST_BROADCAST = 100_000  # buckets, of about 20 bytes each
 
 
 def shard_of(key: Column, shards: int, seed: int = SEED) -> Column:
@@ -58,4 +59,6 @@ def write_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = written.groupBy("shard", "bucket").agg(F.count("*").alias("n")).select(
         "shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    if shards * buckets <= MOST_BROADCAST:  # so that the records are not shuffled again
+        starts = F.broadcast(starts)
     return written.join(starts, ["shard", "bucket"]).select("record", "shard", (F.col("start") + F.col("place")).alias("slot"))
