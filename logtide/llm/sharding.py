@@ -44,17 +44,17 @@ def write_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     """
     folder = folder or work_dir(docs.sparkSession, "shards")
     size = docs.agg(F.sum(F.octet_length(utf8(text)) + 1)).first()[0] or 0
-    buckets = 1 + size // (shards * bucket_bytes)  # of each shard
+    buckets = int(1 + size // (shards * bucket_bytes))  # of each shard
     spread = F.xxhash64(F.lit(seed + 1), F.col(key).cast("string"), F.col(text))
-    scattered = (
-        docs.select(F.struct("*").alias("record"), shard_of(F.col(key), shards, seed).alias("shard"),
-                    F.pmod(spread, F.lit(buckets)).alias("bucket"))
-        .repartition(shards * buckets, "shard", "bucket"))
-    mixed = scattered.groupBy("shard", "bucket").agg(F.shuffle(F.collect_list("record"), seed).alias("records"))
-    mixed.select("shard", "bucket", F.posexplode("records").alias("place", "record")).write.mode("error").partitionBy("shard").parquet(
-        f"{folder}/records")
+    scattered = docs.select(F.struct("*").alias("record"), spread.alias("spread"), (
+        shard_of(F.col(key), shards, seed) * buckets + F.pmod(spread, F.lit(buckets))).cast("int").alias("bucket"))
+    # Each bucket is a partition. Sorting it first makes the shuffle give the same order in every run.
+    held = scattered.repartitionById(shards * buckets, "bucket").sortWithinPartitions("spread").groupBy("bucket")
+    mixed = held.agg(F.shuffle(F.collect_list("record"), seed).alias("records"))
+    mixed.select(F.floor(F.col("bucket") / buckets).cast("int").alias("shard"), "bucket", F.posexplode("records").alias("place", "record")).write.mode(
+        "error").partitionBy("shard").parquet(f"{folder}/records")
 
-    schema = T.StructType().add("record", docs.schema).add("bucket", "long").add("place", "integer").add("shard", "integer")
+    schema = T.StructType().add("record", docs.schema).add("bucket", "integer").add("place", "integer").add("shard", "integer")
     written = docs.sparkSession.read.schema(schema).parquet(f"{folder}/records")
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = written.groupBy("shard", "bucket").agg(F.count("*").alias("n")).select(

@@ -65,6 +65,8 @@ def test_shards_hold_every_record_once(docs, texts):
     of_id = {}
     for r in rows:
         assert of_id.setdefault(r["record"]["doc_id"], r["shard"]) == r["shard"]
+    again = sharding.write_shards(docs.repartition(7), 5, bucket_bytes=20_000)
+    assert sorted(map(str, again.collect())) == sorted(map(str, rows))
     assert sharding.write_shards(docs.limit(0), 5).count() == 0
 
 
