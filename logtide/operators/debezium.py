@@ -4,6 +4,7 @@ The record value is a JSON envelope, optionally wrapped as
 ``{"schema": ..., "payload": envelope}``. One ``from_json`` schema holds both
 shapes; the wrapper's large ``schema`` object is never materialised because
 it is not in the read schema. Leaves are read as text and cast afterwards.
+Records are parsed where they are read, and only envelopes are shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions import latency_ms, parse_instant, signed_be_bytes
-from logtide.operators.wal2json import first_arrival, once
+from logtide.operators.wal2json import first_arrival, json_object
 
 ORDERS_TOPIC = "shopdb.public.orders"
 CUSTOMERS_TOPIC = "shopdb.public.customers"
@@ -24,20 +25,10 @@ _ROW = (
     "email:string, full_name:string, tier:string>"
 )
 _ENVELOPE = (
-    f"op string, ts_ms string, before {_ROW}, after {_ROW}, "
-    "source struct<ts_ms:string, schema:string, table:string, txId:string, lsn:string>"
+    f"op:string, ts_ms:string, before:{_ROW}, after:{_ROW}, "
+    "source:struct<ts_ms:string, schema:string, table:string>"
 )
-
-
-def _envelope_schema() -> str:
-    fields = (
-        f"op:string, ts_ms:string, before:{_ROW}, after:{_ROW}, "
-        "source:struct<ts_ms:string, schema:string, table:string, txId:string, lsn:string>"
-    )
-    return f"payload struct<{fields}>, {_ENVELOPE}, _corrupt_record string"
-
-
-VALUE_SCHEMA = _envelope_schema()
+VALUE_SCHEMA = f"struct<payload:struct<{_ENVELOPE}>, {_ENVELOPE}>"
 
 
 def parse_records(records: DataFrame, topics: list[str] | None = None) -> DataFrame:
@@ -50,22 +41,16 @@ def parse_records(records: DataFrame, topics: list[str] | None = None) -> DataFr
     src = records
     if topics is not None:
         src = src.where(F.col("topic").isin(topics))
-    src = src.where(F.col("value").isNotNull()).select("topic", "partition", "offset", "value", "observed_at")
-    recs = first_arrival(src, ["topic", "partition", "offset"])
-    parsed = F.from_json(F.col("value").cast("string"), VALUE_SCHEMA,
-                         {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
-    top = F.col("__v")
+    text = F.col("value").cast("string")
+    read = src.where(F.col("value").isNotNull()).select(
+        "topic", "partition", "offset", "observed_at", F.octet_length("value").cast("int").alias("payload_bytes"),
+        F.explode(json_object(text, VALUE_SCHEMA)).alias("v"))
+    top = F.col("v")
     env = F.when(top["payload"].isNotNull(), top["payload"]).otherwise(
-        F.struct(top["op"].alias("op"), top["ts_ms"].alias("ts_ms"), top["before"].alias("before"),
-                 top["after"].alias("after"), top["source"].alias("source"))
-    )
-    return (
-        once(recs, parsed, "__v")
-        .withColumn("valid", F.col("__v").isNotNull() & F.col("__v._corrupt_record").isNull())
-        .withColumn("env", env)
-        .withColumn("payload_bytes", F.octet_length("value").cast("int"))
-        .drop("__v")
-    )
+        F.struct(*[top[c].alias(c) for c in ("op", "ts_ms", "before", "after", "source")]))
+    return first_arrival(
+        read.select("topic", "partition", "offset", "observed_at", "payload_bytes", env.alias("env"), top.isNotNull().alias("valid")),
+        ["topic", "partition", "offset"])
 
 
 def decimal_from_base64(c: Column, scale: int = 2, precision: int = 12) -> Column:
@@ -88,11 +73,16 @@ def _commit(env: Column) -> Column:
 
 
 def decode_changes(records: DataFrame, amount_encoding: str = "base64") -> DataFrame:
-    """Typed changes of the orders topic, one per record.
+    """Typed changes of the orders topic, one per record."""
+    return changes_of(parse_records(records, [ORDERS_TOPIC]), amount_encoding)
+
+
+def changes_of(parsed: DataFrame, amount_encoding: str = "base64") -> DataFrame:
+    """Typed order changes of parsed records.
 
     ``amount_encoding`` is 'base64' (connector bytes, scale 2) or 'text'.
     """
-    recs = parse_records(records, [ORDERS_TOPIC]).where("valid")
+    recs = parsed.where("valid")
     env = F.col("env")
     is_delete = env["op"] == "d"
     after = env["after"]
@@ -173,13 +163,14 @@ def observations(records: DataFrame, run_label: str | None = None) -> DataFrame:
     )
 
 
+def refused(parsed: DataFrame) -> DataFrame:
+    """Parsed records whose value is not a JSON object."""
+    return parsed.where(~F.col("valid")).select("topic", "partition", "offset", "observed_at", F.lit("invalid_json").alias("reason"))
+
+
 def rejects(records: DataFrame, topics: list[str] | None = None) -> DataFrame:
     """Non-tombstone records whose value is not a JSON object."""
-    return (
-        parse_records(records, topics)
-        .where(~F.col("valid"))
-        .select("topic", "partition", "offset", "observed_at", F.lit("invalid_json").alias("reason"))
-    )
+    return refused(parse_records(records, topics))
 
 
 def published_changes(records: DataFrame, publications: DataFrame, membership: DataFrame,

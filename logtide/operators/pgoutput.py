@@ -245,23 +245,22 @@ def _cell(cols: Column, cells: Column, name: str) -> Column:
     return F.when((n > 0) & (pos > 0), F.element_at(cells, pos.cast("int")))
 
 
-def _orders(rows: DataFrame) -> DataFrame:
+def _of_table(rows: DataFrame, table: str) -> DataFrame:
     return rows.where(
-        (F.col("schema_name") == "public") & (F.col("table_name") == "orders") & F.col("body.error").isNull()
+        (F.col("schema_name") == "public") & (F.col("table_name") == table) & F.col("body.error").isNull()
     )
 
 
-def decode_changes(raw: DataFrame) -> DataFrame:
-    """Typed changes of ``public.orders`` from replication frames."""
-    rows = _orders(resolved_rows(raw))
-    cols = F.col("columns")
-    is_delete = F.col("tag") == "D"
-    new_cells, old_cells = F.col("body.new_cells"), F.col("body.old_cells")
+def _image(name: str) -> Column:
+    """A column of the new tuple; NULL for deletes."""
+    return F.when(F.col("tag") != "D", _cell(F.col("columns"), F.col("body.new_cells"), name))
 
-    def image(name: str) -> Column:
-        return F.when(~is_delete, _cell(cols, new_cells, name))
 
-    order_id = F.when(is_delete, _cell(cols, old_cells, "id")).otherwise(_cell(cols, new_cells, "id"))
+def _changes(rows: DataFrame, *columns: Column) -> DataFrame:
+    """Typed changes of one table, with the given columns behind the id in ``row_id``."""
+    cols = F.col("columns")
+    is_delete = F.col("tag") == "D"
+    row_id = F.when(is_delete, _cell(cols, F.col("body.old_cells"), "id")).otherwise(_image("id"))
     n = F.least(F.size(cols), F.size(F.col("body.new_flags")))
     pairs = F.arrays_zip(F.slice(cols, 1, n).alias("c"), F.slice(F.col("body.new_flags"), 1, n).alias("f"))
     unchanged = F.when(is_delete, F.array().cast("array<string>")).otherwise(
@@ -271,20 +270,32 @@ def decode_changes(raw: DataFrame) -> DataFrame:
         "stream_id", "seq", "ordinal",
         F.when(F.col("tag") == "I", "INSERT").when(F.col("tag") == "U", "UPDATE").otherwise("DELETE").alias("op"),
         F.col("tag").alias("source_op"),
-        order_id.try_cast("bigint").alias("order_id"),
-        image("customer_id").alias("customer_id"),
-        image("amount").try_cast("decimal(12,2)").alias("amount"),
-        image("currency").alias("currency"),
-        image("status").alias("status"),
-        F.try_to_timestamp(image("created_at")).alias("created_at"),
-        F.try_to_timestamp(image("updated_at")).alias("updated_at"),
-        image("channel").alias("channel"),
+        row_id.try_cast("bigint").alias("row_id"),
+        *columns,
+        F.try_to_timestamp(_image("created_at")).alias("created_at"),
+        F.try_to_timestamp(_image("updated_at")).alias("updated_at"),
+        _image("channel").alias("channel"),
         "commit_ts", "observed_at",
         F.col("frame_bytes").alias("payload_bytes"),
         unchanged.alias("unchanged"),
     )
 
 
+def decode_changes(raw: DataFrame) -> DataFrame:
+    """Typed changes of ``public.orders`` from replication frames."""
+    return _changes(
+        _of_table(resolved_rows(raw), "orders"), _image("customer_id").alias("customer_id"),
+        _image("amount").try_cast("decimal(12,2)").alias("amount"), _image("currency").alias("currency"), _image("status").alias("status"),
+    ).withColumnRenamed("row_id", "order_id")
+
+
+def decode_customer_changes(raw: DataFrame) -> DataFrame:
+    """Typed changes of ``public.customers`` from replication frames; text is kept exactly as sent."""
+    texts = [_image(c).alias(c) for c in ("external_customer_id", "email", "full_name", "tier")]
+    return _changes(_of_table(resolved_rows(raw), "customers"), *texts).withColumnRenamed("row_id", "customer_id").drop(
+        "source_op", "channel", "payload_bytes")
+
+
 # The standing queries whose matches the stateless consumer tags, as
 # (query id, predicate on amount and status); a missing amount counts as 0.
 FAN_OUT_QUERIES = [
@@ -303,7 +314,7 @@ def observations(raw: DataFrame, run_label: str | None = None,
     """
     if queries is None:
         queries = FAN_OUT_QUERIES[:1]
-    rows = _orders(resolved_rows(raw, with_ordinal=False)).where(F.col("tag").isin("I", "U"))
+    rows = _of_table(resolved_rows(raw, with_ordinal=False), "orders").where(F.col("tag").isin("I", "U"))
     cols, cells = F.col("columns"), F.col("body.new_cells")
     amount = F.nanvl(F.coalesce(_cell(cols, cells, "amount").try_cast("double"), F.lit(0.0)), F.lit(0.0))
     status = _cell(cols, cells, "status")

@@ -3,25 +3,26 @@
 A message is one JSON object per transaction with parallel ``columnnames`` /
 ``columnvalues`` arrays per change. Parsing is a single ``from_json`` with an
 explicit schema; values are read as text and cast per column afterwards, so
-numbers keep their digits and bad values become NULL rather than failing.
-No Python runs on this path.
+bad values become NULL rather than failing. No Python runs on this path.
+
+Messages are parsed where they are read. Only the fields that the decoders use
+are shuffled, to find the first copy of each message; raw text is kept for
+messages that cannot be read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions import latency_ms, parse_instant
 
-# Parsed message: every leaf is text; the corrupt-record column marks values
-# that are not JSON objects.
 MESSAGE_SCHEMA = (
-    "xid string, nextlsn string, timestamp string, "
-    "change array<struct<kind:string, schema:string, table:string, "
-    "columnnames:array<string>, columntypes:array<string>, columnvalues:array<string>, "
-    "oldkeys:struct<keynames:array<string>, keytypes:array<string>, keyvalues:array<string>>>>, "
-    "_corrupt_record string"
+    "struct<timestamp:string, change:array<struct<kind:string, schema:string, table:string, "
+    "columnnames:array<string>, columnvalues:array<string>, "
+    "oldkeys:struct<keynames:array<string>, keyvalues:array<string>>>>>"
 )
 
 NOTES = "custom logical consumer"
@@ -32,7 +33,7 @@ def first_arrival(df: DataFrame, keys: list[str], time_col: str = "observed_at")
 
     Redelivered copies share their key; the earliest arrival wins and ties
     are broken by the full row so the result does not depend on file order.
-    A hash aggregation with partial merge, so a repeated key costs no skew.
+    An aggregation with partial merge, so a repeated key costs no skew.
     """
     others = [c for c in df.columns if c not in keys]
     ordered = [time_col] + [c for c in others if c != time_col]
@@ -40,19 +41,30 @@ def first_arrival(df: DataFrame, keys: list[str], time_col: str = "observed_at")
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"__first.{c}").alias(c) for c in ordered])
 
 
+def json_object(text: Column, schema: str) -> Column:
+    """The JSON object that ``text`` is, as an array of it; empty for any other text.
+
+    Read alone, an object counts as valid with anything behind it, and as
+    invalid where a field has another type than the schema says. Read as the
+    first of two array elements, it is there only if the text is one object.
+    A field of another type is NULL.
+    """
+    read = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    return F.transform(F.array(read), lambda r: F.when((F.size(r) == 2) & F.get(r, F.lit(0)).isNotNull(), F.get(r, F.lit(0))))
+
+
 def parse_messages(log: DataFrame) -> DataFrame:
-    """Deduplicate messages by (stream_id, seq) and parse their JSON.
+    """One row per message, (stream_id, seq) being its key, with its JSON parsed.
 
-    Adds ``msg`` (parsed struct), ``valid`` (value is a JSON object) and
-    ``payload_bytes`` (UTF-8 length of the whole message).
+    ``msg`` is the parsed struct, ``valid`` says whether the text is a JSON
+    object, ``payload_bytes`` is the UTF-8 length of the text, and ``refused``
+    the text itself where it is not valid.
     """
-    msgs = first_arrival(log.select("stream_id", "seq", "value", "observed_at"), ["stream_id", "seq"])
-    parsed = F.from_json("value", MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
-    return (
-        once(msgs, parsed, "msg")
-        .withColumn("valid", F.col("msg").isNotNull() & F.col("msg._corrupt_record").isNull())
-        .withColumn("payload_bytes", F.octet_length("value").cast("int"))
-    )
+    read = log.select("stream_id", "seq", "observed_at", "value", F.explode(json_object(F.col("value"), MESSAGE_SCHEMA)).alias("msg"))
+    valid = F.col("msg").isNotNull()
+    return first_arrival(read.select(
+        "stream_id", "seq", "observed_at", "msg", valid.alias("valid"), F.octet_length("value").cast("int").alias("payload_bytes"),
+        F.when(~valid, F.col("value")).alias("refused")), ["stream_id", "seq"])
 
 
 def once(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -100,32 +112,31 @@ def explode_changes(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_changes(log: DataFrame) -> DataFrame:
-    """Typed changes of ``public.orders`` from a wal2json log.
-
-    Inserts and updates take their columns from the new image; deletes take
-    the order id from ``oldkeys`` and leave the other columns NULL. Messages
-    without a timestamp are kept with NULL ``commit_ts``.
-    """
-    items = explode_changes(parse_messages(log)).where(
-        (F.col("ch.schema") == "public") & (F.col("ch.table") == "orders")
-    ).select(
+def _images(messages: DataFrame, table: str) -> tuple[DataFrame, Callable[[str], Column], Column]:
+    """Changes of a table in schema public, how to read a column of their new image, and their row's id."""
+    items = explode_changes(messages).where((F.col("ch.schema") == "public") & (F.col("ch.table") == table)).select(
         "*",
         _aligned(F.col("ch.columnnames"), F.col("ch.columnvalues")).alias("__img"),
         _aligned(F.col("ch.oldkeys.keynames"), F.col("ch.oldkeys.keyvalues")).alias("__old"),
     )
-    kind = F.col("ch.kind")
-    is_delete = F.lower(kind) == "delete"
+    is_delete = F.coalesce(F.lower("ch.kind") == "delete", F.lit(False))
+    image = lambda col: F.when(~is_delete, _pick("__img", col))
+    return items, image, F.when(is_delete, _pick("__old", "id")).otherwise(_pick("__img", "id")).try_cast("bigint")
+
 
-    def image(col: str) -> Column:
-        return F.when(~is_delete | kind.isNull(), _pick("__img", col))
+def changes_of(messages: DataFrame) -> DataFrame:
+    """Typed changes of ``public.orders`` in parsed messages.
 
-    order_id = F.when(is_delete, _pick("__old", "id")).otherwise(_pick("__img", "id"))
+    Inserts and updates take their columns from the new image; deletes take
+    the order id from ``oldkeys`` and leave the other columns NULL. Messages
+    without a timestamp are kept with NULL ``commit_ts``.
+    """
+    items, image, order_id = _images(messages, "orders")
     return items.select(
         "stream_id", "seq", "ordinal",
-        F.upper(kind).alias("op"),
-        kind.alias("source_op"),
-        order_id.try_cast("bigint").alias("order_id"),
+        F.upper("ch.kind").alias("op"),
+        F.col("ch.kind").alias("source_op"),
+        order_id.alias("order_id"),
         image("customer_id").alias("customer_id"),
         image("amount").try_cast("decimal(12,2)").alias("amount"),
         image("currency").alias("currency"),
@@ -139,6 +150,21 @@ def decode_changes(log: DataFrame) -> DataFrame:
     )
 
 
+def decode_changes(log: DataFrame) -> DataFrame:
+    """Typed changes of ``public.orders`` from a wal2json log."""
+    return changes_of(parse_messages(log))
+
+
+def customer_changes_of(messages: DataFrame) -> DataFrame:
+    """Typed changes of ``public.customers`` in parsed messages; text is kept exactly as sent."""
+    items, image, customer_id = _images(messages, "customers")
+    return items.select(
+        "stream_id", "seq", "ordinal", F.upper("ch.kind").alias("op"), customer_id.alias("customer_id"),
+        *[image(c).alias(c) for c in ("external_customer_id", "email", "full_name", "tier")],
+        parse_instant(image("created_at")).alias("created_at"), parse_instant(image("updated_at")).alias("updated_at"),
+        parse_instant(F.col("ts_text")).alias("commit_ts"), "observed_at", F.array().cast("array<string>").alias("unchanged"))
+
+
 def observations(log: DataFrame, run_label: str | None = None, keep_untimed: bool = False) -> DataFrame:
     """Benchmark observations of a wal2json log, one per change item.
 
@@ -168,13 +194,15 @@ def observations(log: DataFrame, run_label: str | None = None, keep_untimed: boo
     )
 
 
+def refused(messages: DataFrame) -> DataFrame:
+    """Parsed messages that are not JSON objects, with the reason ``invalid_json``."""
+    return messages.where(~F.col("valid")).select(
+        "stream_id", "seq", "observed_at", F.lit("invalid_json").alias("reason"), F.col("refused").alias("value"))
+
+
 def rejects(log: DataFrame) -> DataFrame:
-    """Messages that are not JSON objects, with the reason ``invalid_json``."""
-    return (
-        parse_messages(log)
-        .where(~F.col("valid"))
-        .select("stream_id", "seq", "observed_at", F.lit("invalid_json").alias("reason"), "value")
-    )
+    """Messages of a log that are not JSON objects, with the reason ``invalid_json``."""
+    return refused(parse_messages(log))
 
 
 def transaction_sizes(log: DataFrame) -> DataFrame:

@@ -8,12 +8,14 @@ can be passed as keywords.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import dashboard, debezium, metrics, monitoring, pgoutput, reports, standing, tables, wal2json, webhook
 from logtide.operators.ordered import chunk_width
+from logtide.operators.quantiles import materialize
 from logtide.session import ensure_utc, work_dir
 from logtide.sources import read_table
 
@@ -34,14 +36,41 @@ def _log_width(spark: SparkSession, base: str) -> float:
 
 # --- decoding -----------------------------------------------------------------
 
-def decode_wal2json_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed order changes decoded from the wal2json log."""
+def _quarantined(parsed: DataFrame, refused: Callable[[DataFrame], DataFrame], folder: str | None, name: str) -> DataFrame:
+    """Write the input that a decoder refuses to ``folder``/quarantine; return the parsed input, stored so that it is parsed once."""
+    parsed = materialize(parsed)
+    refused(parsed).write.mode("overwrite").parquet(f"{folder or work_dir(parsed.sparkSession, name)}/quarantine")
+    return parsed
+
+
+def wal2json_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed order changes of the wal2json log, for jobs that build on them."""
     return wal2json.decode_changes(_t(spark, tables_dir, "wal2json_log"))
 
 
-def decode_debezium_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed order changes decoded from the connector's Kafka records."""
-    return debezium.decode_changes(_t(spark, tables_dir, "debezium_records"))
+def decode_wal2json_changes(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Typed order changes decoded from the wal2json log; invalid messages go to a quarantine below ``folder``."""
+    messages = wal2json.parse_messages(_t(spark, tables_dir, "wal2json_log"))
+    return wal2json.changes_of(_quarantined(messages, wal2json.refused, folder, "wal2json"))
+
+
+def decode_debezium_changes(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Typed order changes decoded from the connector's Kafka records; invalid ones go to a quarantine below ``folder``."""
+    records = debezium.parse_records(_t(spark, tables_dir, "debezium_records"), [debezium.ORDERS_TOPIC])
+    return debezium.changes_of(_quarantined(records, debezium.refused, folder, "debezium"))
+
+
+def decode_customer_wal2json(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Typed customer changes of the wal2json and replication-frame logs, each log's changes for itself.
+
+    Invalid messages go to a quarantine below ``folder``.
+    """
+    messages = wal2json.parse_messages(_t(spark, tables_dir, "wal2json_customer_log"))
+    changes = wal2json.customer_changes_of(_quarantined(messages, wal2json.refused, folder, "customers"))
+    frames = pgoutput.decode_customer_changes(_t(spark, tables_dir, "pgoutput_frames"))
+    return changes.withColumn("source", F.lit("wal2json")).unionByName(frames.withColumn("source", F.lit("pgoutput"))).select(
+        "source", "stream_id", "seq", "ordinal", "op", "customer_id", "external_customer_id", "email", "full_name", "tier",
+        "created_at", "updated_at", "commit_ts", "observed_at", "unchanged")
 
 
 def decode_pgoutput_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,8 +154,8 @@ def cross_format_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
 
     allc = (
-        tuples(decode_wal2json_changes(spark, tables_dir), "w")
-        .unionByName(tuples(decode_debezium_changes(spark, tables_dir), "d"))
+        tuples(wal2json_changes(spark, tables_dir), "w")
+        .unionByName(tuples(debezium.decode_changes(_t(spark, tables_dir, "debezium_records")), "d"))
         .unionByName(tuples(decode_pgoutput_changes(spark, tables_dir), "p"))
     )
     key = ["order_id", "op", "commit_ms", "status", "amount"]
@@ -233,11 +262,6 @@ def detach_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.detach_runs(_obs(spark, tables_dir), _t(spark, tables_dir, "benchmark_runs"))
 
 
-def reset_observations(spark: SparkSession, tables_dir: str, approach: str | None = "drasi") -> DataFrame:
-    """The observations table without one approach's rows."""
-    return reports.reset_observations(_obs(spark, tables_dir), approach)
-
-
 def duplicate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations stored more than once under different ids."""
     return reports.duplicate_observations(_obs(spark, tables_dir))
@@ -316,7 +340,7 @@ def load_customers(spark: SparkSession, tables_dir: str, at: dt.datetime = table
 def orders_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded base orders with every wal2json change applied."""
     base = tables.base_orders(_t(spark, tables_dir, "shop_orders"))
-    return tables.apply_changes(base, decode_wal2json_changes(spark, tables_dir))
+    return tables.apply_changes(base, wal2json_changes(spark, tables_dir))
 
 
 def replay_orders_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -338,23 +362,23 @@ def orders_as_of(spark: SparkSession, tables_dir: str,
     """Orders table as of an instant."""
     base = tables.base_orders(_t(spark, tables_dir, "shop_orders"))
     times = wal2json.message_times(_t(spark, tables_dir, "wal2json_log"))
-    return tables.orders_as_of(base, decode_wal2json_changes(spark, tables_dir), as_of, _log_width(spark, tables_dir), times)
+    return tables.orders_as_of(base, wal2json_changes(spark, tables_dir), as_of, _log_width(spark, tables_dir), times)
 
 
 def order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version history of every order from the change log."""
-    return tables.order_versions(decode_wal2json_changes(spark, tables_dir), _log_width(spark, tables_dir))
+    return tables.order_versions(wal2json_changes(spark, tables_dir), _log_width(spark, tables_dir))
 
 
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of order status transitions."""
     base = tables.base_orders(_t(spark, tables_dir, "shop_orders"))
-    return tables.status_transitions(decode_wal2json_changes(spark, tables_dir), base, _log_width(spark, tables_dir))
+    return tables.status_transitions(wal2json_changes(spark, tables_dir), base, _log_width(spark, tables_dir))
 
 
 def most_changed_orders(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Orders with the most captured changes."""
-    return tables.most_changed_orders(decode_wal2json_changes(spark, tables_dir), n)
+    return tables.most_changed_orders(wal2json_changes(spark, tables_dir), n)
 
 
 def order_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,7 +400,7 @@ def latest_orders(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
 
 def standing_query_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result changes of the standing order queries over the change log."""
-    return standing.result_changes(decode_wal2json_changes(spark, tables_dir), width=_log_width(spark, tables_dir))
+    return standing.result_changes(wal2json_changes(spark, tables_dir), width=_log_width(spark, tables_dir))
 
 
 def standing_query_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,13 +415,13 @@ def current_query_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def render_reactions(spark: SparkSession, tables_dir: str, base_url: str = standing.DEFAULT_BASE_URL) -> DataFrame:
     """HTTP reactions for added and updated result rows."""
-    out = standing.result_changes(decode_wal2json_changes(spark, tables_dir), width=_log_width(spark, tables_dir))
+    out = standing.result_changes(wal2json_changes(spark, tables_dir), width=_log_width(spark, tables_dir))
     return standing.render_reactions(out, base_url)
 
 
 def reaction_path_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations the reaction sink would record for rendered reactions."""
-    out = standing.result_changes(decode_wal2json_changes(spark, tables_dir), keep=["observed_at"],
+    out = standing.result_changes(wal2json_changes(spark, tables_dir), keep=["observed_at"],
                                   width=_log_width(spark, tables_dir))
     reactions = standing.render_reactions(out)
     return webhook.observations(standing.reaction_requests(reactions))

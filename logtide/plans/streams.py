@@ -7,15 +7,18 @@ processed (``availableNow``) and returns the resulting table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import dashboard, metrics, reports, standing, tables
 from logtide.plans import batch
-from logtide.schemas import OBSERVATION_COLUMNS
+from logtide.schemas import BENCHMARK_EVENTS, OBSERVATION_COLUMNS
 from logtide.session import ensure_utc, work_dir
 from logtide.sources import read_table, table_path
-from logtide.streaming import aggregates, ingest, stateful
+from logtide.streaming import aggregates, ingest, parts, stateful
+from logtide.streaming.storage import latest_version, publish_version
 
 SOURCES = {"wal2json": "wal2json_log", "debezium": "debezium_records", "pgoutput": "pgoutput_frames", "webhooks": "webhook_log"}
 
@@ -69,16 +72,31 @@ def capture_all_paths(spark: SparkSession, tables_dir: str, run_label: str | Non
 INGEST_FOR_APPROACH = {"wal2json": "wal2json", "debezium": "debezium", "drasi": "pgoutput"}
 
 
-def run_scenario(spark: SparkSession, tables_dir: str, approach: str = "wal2json") -> DataFrame:
-    """Reset one approach's rows, ingest its log, summarise plain rows."""
+def reset_observations(spark: SparkSession, tables_dir: str, approach: str | None = "drasi", folder: str | None = None) -> DataFrame:
+    """Clear one approach's rows, or all for None, from the stored observations before a new run; returns what is left.
+
+    The table in ``folder`` is kept in parts by approach, and only the list of
+    parts changes. Where it has no table yet, the recorded observations are
+    stored first.
+    """
     ensure_utc(spark)
-    work = work_dir(spark, f"scenario-{approach}")
-    target = f"{work}/observations"
-    kept = reports.reset_observations(read_table(spark, tables_dir, "benchmark_events"), approach)
-    ingest.write_observations(kept.select(*OBSERVATION_COLUMNS), target, "stored", 0)
+    folder = folder or work_dir(spark, "observations")
+    if latest_version(spark, folder) is None:
+        parts.write_parts(read_table(spark, tables_dir, "benchmark_events"), folder, 0, "approach")
+        publish_version(spark, folder, 0)
+    parts.drop_parts(spark, folder, lambda value: approach is None or value == approach)
+    return parts.read_parts(spark, folder, BENCHMARK_EVENTS)
+
+
+def run_scenario(spark: SparkSession, tables_dir: str, approach: str = "wal2json", folder: str | None = None) -> DataFrame:
+    """Clear one approach's rows, ingest its log, and summarise its plain rows; the summary is stored below ``folder``."""
+    folder = folder or work_dir(spark, f"scenario-{approach}")
+    kept = reset_observations(spark, tables_dir, approach, f"{folder}/stored")
     capture = INGEST_FOR_APPROACH[approach]
-    table = ingest.run_ingest(spark, capture, table_path(tables_dir, SOURCES[capture]), target, f"{work}/checkpoint")
-    return reports.scenario_summary(table, approach, filtered=False)
+    captured = ingest.run_ingest(spark, capture, table_path(tables_dir, SOURCES[capture]), f"{folder}/captured", f"{folder}/checkpoint")
+    summary = reports.scenario_summary(kept.select(*OBSERVATION_COLUMNS).unionByName(captured), approach, filtered=False)
+    summary.write.mode("overwrite").parquet(f"{folder}/summary")
+    return spark.read.schema(summary.schema).parquet(f"{folder}/summary")
 
 
 def streaming_throughput(spark: SparkSession, tables_dir: str, watermark: str | None = None) -> DataFrame:
@@ -107,6 +125,25 @@ def maintain_orders_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stateful.maintain_orders(spark, base, table_path(tables_dir, "wal2json_log"), f"{work}/orders", f"{work}/checkpoint")
 
 
+def update_orders(spark: SparkSession, tables_dir: str, at: dt.datetime = tables.DEFAULT_LOAD_TIME,
+                  folder: str | None = None) -> DataFrame:
+    """Apply the status updates found in the change log to the stored orders table.
+
+    ``folder`` holds the table and its quarantine. Where it has no table yet,
+    the loaded orders are stored first.
+    """
+    ensure_utc(spark)
+    folder = folder or work_dir(spark, "order-updates")
+    root = f"{folder}/orders"
+    if latest_version(spark, root) is None:
+        part = parts.bucket_of("id")
+        parts.write_parts(tables.base_orders(read_table(spark, tables_dir, "shop_orders")).repartition(part), root, 0, part)
+        publish_version(spark, root, 0)
+    requests = batch.wal2json_changes(spark, tables_dir).where(F.col("op") == "UPDATE").select(
+        "stream_id", "seq", "ordinal", "order_id", "status")
+    return stateful.update_statuses(spark, root, requests, at, f"{folder}/quarantine")
+
+
 def run_standing_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standing queries over the change feed, two of them added while running."""
     ensure_utc(spark)

@@ -115,6 +115,7 @@ PUBLICATION_TABLES = T.StructType([
 
 TABLES = {
     "wal2json_log": WAL2JSON_LOG,
+    "wal2json_customer_log": WAL2JSON_LOG,
     "debezium_records": DEBEZIUM_RECORDS,
     "pgoutput_frames": PGOUTPUT_FRAMES,
     "webhook_log": WEBHOOK_LOG,

@@ -3,6 +3,10 @@
 ``maintain_orders`` merges each micro-batch of decoded changes into the
 orders table. It keeps, per order, the log position of the last applied change
 and ignores changes at or below it, so a replayed micro-batch changes nothing.
+The table is kept in parts by the hash of the order id, and a micro-batch reads
+and writes only the parts with its orders.
+
+``update_statuses`` applies status updates to an orders table kept the same way.
 
 ``run_standing_queries`` keeps the last change of each order that a query saw,
 and re-reads the query registry every micro-batch, so new queries start without
@@ -15,6 +19,7 @@ version stays readable.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from functools import reduce
 
@@ -23,11 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtide.operators import standing, tables, wal2json
-from logtide.schemas import PROJECTED_ROW
+from logtide.operators.quantiles import materialize
+from logtide.schemas import PROJECTED_ROW, SHOP_ORDERS
 from logtide.sources import read_stream
+from logtide.streaming import parts
 from logtide.streaming.ingest import keep_arrivals
 from logtide.streaming.storage import (
     batch_path,
+    latest_version,
     path_exists,
     publish_version,
     read_text,
@@ -75,30 +83,40 @@ def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
-def seed_orders(spark: SparkSession, base: DataFrame, root: str) -> None:
+MAINTAINED_SCHEMA = T.StructType([
+    *SHOP_ORDERS.fields,
+    T.StructField("channel", T.StringType()),
+    T.StructField("__pos", T.StructType([T.StructField("seq", T.LongType()), T.StructField("ordinal", T.IntegerType())])),
+    T.StructField("__deleted", T.BooleanType()),
+])
+
+
+def seed_orders(spark: SparkSession, base: DataFrame, root: str, buckets: int = parts.BUCKETS) -> None:
     """Write the loaded base table as version -1 of the maintained table."""
     seeded = base.select(*tables.ORDER_COLUMNS).withColumn("channel", F.lit(None).cast("string")).withColumn(
         "__pos", F.lit(None).cast("struct<seq:bigint,ordinal:int>")
     ).withColumn("__deleted", F.lit(False))
-    seeded.write.mode("overwrite").parquet(version_path(root, -1))
-    publish_version(spark, root, -1, {"previous": None})
+    part = parts.bucket_of("id", buckets)
+    parts.write_parts(seeded.repartition(part), root, -1, part)
+    publish_version(spark, root, -1, {"previous": None, "buckets": buckets})
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     # A change seen before is not newer than the stored position of its order.
-    changes = wal2json.decode_changes(batch)
+    buckets = json.loads(read_text(spark, root + "/_LATEST"))["buckets"]
     base_v = _base_version(spark, root, batch_id)
-    current = spark.read.parquet(version_path(root, base_v))
-    merged = merge_changes(current, changes)
-    merged.write.mode("overwrite").parquet(version_path(root, batch_id))
-    publish_version(spark, root, batch_id, {"previous": base_v})
+    changes = wal2json.decode_changes(batch).where(F.col("order_id").isNotNull()).persist()  # read for its parts, then merged
+    part = parts.bucket_of("id", buckets)
+    touched = [r[0] for r in changes.select(F.col("order_id").alias("id")).select(part).distinct().collect()]
+    merged = merge_changes(parts.read_parts(spark, root, MAINTAINED_SCHEMA, base_v, touched), changes)
+    parts.write_parts(merged.repartition(part), root, batch_id, part, base_v)
+    changes.unpersist()
+    publish_version(spark, root, batch_id, {"previous": base_v, "buckets": buckets})
 
 
 def read_orders(spark: SparkSession, root: str) -> DataFrame:
     """The published orders table (tombstones removed)."""
-    text = read_text(spark, root + "/_LATEST")
-    v = json.loads(text)["version"]
-    return spark.read.parquet(version_path(root, v)).where(~F.col("__deleted")).drop("__pos", "__deleted")
+    return parts.read_parts(spark, root, MAINTAINED_SCHEMA).where(~F.col("__deleted")).drop("__pos", "__deleted")
 
 
 def maintain_orders(spark: SparkSession, base: DataFrame, source: str, root: str, checkpoint: str,
@@ -118,6 +136,27 @@ def maintain_orders(spark: SparkSession, base: DataFrame, source: str, root: str
     return read_orders(spark, root)
 
 
+def update_statuses(spark: SparkSession, root: str, requests: DataFrame, at: dt.datetime, quarantine: str) -> DataFrame:
+    """Apply status updates to the orders table at ``root``; returns the new version.
+
+    The table is one that ``write_parts`` keeps by the hash of ``id``. Only
+    parts with a row that changes are rewritten, so the same requests with the
+    same time rewrite nothing the second time. Refused requests are written
+    below ``quarantine``, in a folder named after the new version.
+    """
+    base = latest_version(spark, root)
+    tables.refused_updates(requests).write.mode("overwrite").parquet(version_path(quarantine, base + 1))
+    wanted = materialize(tables.last_valid_updates(requests))
+    current = parts.read_parts(spark, root, SHOP_ORDERS)
+    part = parts.bucket_of("id")
+    changed = current.join(wanted, "id").where(~F.struct("status", "updated_at").eqNullSafe(F.struct("new_status", F.lit(at))))
+    touched = [r[0] for r in changed.select(part).distinct().collect()]
+    rewritten = tables.update_statuses(parts.read_parts(spark, root, SHOP_ORDERS, only=touched), wanted, at)
+    parts.write_parts(rewritten.repartition(part), root, base + 1, part, base)
+    publish_version(spark, root, base + 1, {"previous": base})
+    return parts.read_parts(spark, root, SHOP_ORDERS)
+
+
 # --- standing queries ------------------------------------------------------------
 
 REGISTRY_SCHEMA = T.StructType([

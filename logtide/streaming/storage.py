@@ -27,6 +27,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders below ``path``."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (overwriting), e.g. a version pointer."""
     fs, p = _fs(spark, path)

@@ -5,10 +5,13 @@ All messages below are made up for the tests.
 
 import datetime as dt
 import json
+import os
 import struct
 
 from logtide.operators import debezium, pgoutput, wal2json, webhook
+from logtide.plans import batch
 from logtide.schemas import DEBEZIUM_RECORDS, PGOUTPUT_FRAMES, WAL2JSON_LOG, WEBHOOK_LOG
+from logtide.sources import read_table
 
 UTC = dt.timezone.utc
 
@@ -220,3 +223,52 @@ def test_customer_changes_and_publication_filter(spark):
     assert kept("orders_pub") == {("shopdb.public.orders", 0, 1)}
     assert kept("orders_customers_pub") == {("shopdb.public.orders", 0, 1), (topic, 0, 1), (topic, 0, 2)}
     assert kept("all_pub") == kept("orders_customers_pub") | {("shopdb.public.orders", 0, 2)}
+
+
+# Texts made up for the test: each with whether it is one JSON object.
+TEXTS = [
+    ('{"change":[]}', True), ('{"change":{}}', True), ('{"change":"x"}', True), ("{}", True), ('  {"xid":1}\n', True),
+    ('{"change":null}', True), ('{"change":[5,{"kind":"insert"}]}', True), ('{"change":[]} junk', False), ('{"a":1}{"b":2}', False),
+    ('{"a":1},{"b":2}', False), ('{"a":1}]', False), ('{"a":1}] }', False), ("[]", False), ("[{}]", False), ("5", False), ("null", False),
+    ('"a"', False), ("", False), ("{'a':1}", False), ('{"change":[{"kind":"ins', False),
+]
+
+
+def test_only_json_objects_are_valid_messages(spark, tmp_path):
+    at = dt.datetime(2026, 3, 2)
+    spark.createDataFrame([("s", i, text, at) for i, (text, _) in enumerate(TEXTS)], "stream_id string, seq bigint, value string, observed_at timestamp").write.parquet(
+        f"{tmp_path}/wal2json_log.parquet")
+    assert batch.decode_wal2json_changes(spark, str(tmp_path), f"{tmp_path}/out").count() == 0
+    refused = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
+    assert {(r["seq"], r["value"], r["reason"]) for r in refused} == {(i, t, "invalid_json") for i, (t, good) in enumerate(TEXTS) if not good}
+    records = spark.createDataFrame([("shopdb.public.orders", 0, i, text.encode(), at) for i, (text, _) in enumerate(TEXTS)],
+                                    "topic string, partition int, offset bigint, value binary, observed_at timestamp")
+    assert {r["offset"] for r in debezium.rejects(records).collect()} == {i for i, (_, good) in enumerate(TEXTS) if not good}
+
+
+def test_customer_changes_match_plain_python(spark):
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    first: dict = {}
+    for r in read_table(spark, sf, "wal2json_customer_log").collect():
+        key = (r["stream_id"], r["seq"])
+        if key not in first or r["observed_at"] < first[key]["observed_at"]:
+            first[key] = r
+    expected = {}
+    for key, r in first.items():
+        try:
+            message = json.loads(r["value"])
+        except ValueError:
+            continue
+        for ordinal, item in enumerate(message.get("change") or []):
+            if (item.get("schema"), item.get("table")) == ("public", "customers"):
+                row = dict(zip(item.get("columnnames", []), item.get("columnvalues", []))) if item["kind"] != "delete" else {}
+                old = item.get("oldkeys") or {}
+                row_id = dict(zip(old["keynames"], old["keyvalues"]))["id"] if item["kind"] == "delete" else row.get("id")
+                expected[(*key, ordinal)] = (item["kind"].upper(), row_id, *(row.get(c) for c in ("external_customer_id", "email", "full_name", "tier")))
+    rows = batch.decode_customer_wal2json(spark, sf).collect()
+    got = {(r["stream_id"], r["seq"], r["ordinal"]): (r["op"], r["customer_id"], r["external_customer_id"], r["email"], r["full_name"], r["tier"])
+           for r in rows if r["source"] == "wal2json"}
+    assert got == expected and len(got) > 100
+    frames = [r for r in rows if r["source"] == "pgoutput"]
+    assert len({(r["stream_id"], r["seq"], r["ordinal"]) for r in frames}) == len(frames) > 10
+    assert all(r["customer_id"] is not None for r in frames) and any(r["email"] for r in frames)

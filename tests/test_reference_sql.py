@@ -1,15 +1,14 @@
 """Reports compared with independent SQL over the same tables (DuckDB)."""
 
+import pandas as pd
 import pytest
 
 from logtide.operators import dashboard, metrics, reports, wal2json
-from logtide.plans import batch
+from logtide.plans import batch, streams
 from tests.conftest import assert_frames_match
 
 CASES = [
     (batch.latency_summary, reports.LATENCY_SUMMARY_SQL),
-    (batch.filter_counts, reports.FILTER_COUNTS_SQL),
-    (batch.compare_approaches, reports.COMPARE_APPROACHES_SQL),
     (batch.event_counts, reports.EVENT_COUNTS_SQL),
     (batch.filtered_latency, reports.FILTERED_LATENCY_SQL),
     (batch.scenario_summary, reports.SCENARIO_SUMMARY_SQL),
@@ -18,7 +17,7 @@ CASES = [
     (batch.latest_per_approach, reports.LATEST_PER_APPROACH_SQL),
     (batch.latest_filtered_observations, reports.LATEST_FILTERED_OBSERVATIONS_SQL),
     (batch.label_approach, reports.LABEL_APPROACH_SQL),
-    (batch.reset_observations, reports.RESET_OBSERVATIONS_SQL),
+    (streams.reset_observations, reports.RESET_OBSERVATIONS_SQL),
     (batch.detach_runs, reports.DETACH_RUNS_SQL),
     (batch.tag_runs, reports.TAG_RUNS_SQL),
     (batch.duplicate_observations, reports.DUPLICATE_OBSERVATIONS_SQL),
@@ -42,6 +41,22 @@ def test_matches_reference_sql(spark, duck, sf001, job, sql):
     assert_frames_match(actual, expected)
 
 
+def test_filtered_and_plain_rows_per_approach(spark, sf001):
+    rows = pd.read_parquet(f"{sf001}/benchmark_events.parquet")
+    rows["filtered"] = rows["notes"].map(lambda n: None if n is None else "filtered" in n)
+    counts = {r["approach"]: r for r in batch.filter_counts(spark, sf001).collect()}
+    compared = {r["approach"]: r for r in batch.compare_approaches(spark, sf001).collect()}
+    assert set(counts) == set(compared) == set(rows["approach"])
+    for approach, own in rows.groupby("approach"):
+        filtered, plain = own[own["filtered"] == True], own[own["filtered"] == False]
+        assert tuple(counts[approach]) == (approach, len(own), len(filtered), len(plain))
+        got = compared[approach]
+        assert tuple(got)[1:4] == (len(plain), len(filtered), len(own))
+        assert got["avg_ms"] == pytest.approx(plain["latency_ms"].mean(), abs=0.0051)
+        for name, q in (("p50_ms", 0.5), ("p95_ms", 0.95), ("p99_ms", 0.99)):
+            assert got[name] == pytest.approx(own["latency_ms"].quantile(q), abs=0.0051)
+
+
 MORE = [
     (batch.slot_lag, metrics.SLOT_LAG_SQL),
     (batch.replication_lag_series, metrics.REPLICATION_LAG_SERIES_SQL),
