@@ -184,6 +184,15 @@ def current_matches(orders: DataFrame, queries: list[StandingQuery] | None = Non
 DEFAULT_BASE_URL = "http://reaction-sink:8090"
 
 
+def _body(operation: Column, query_id: Column) -> Column:
+    """The JSON body of a reaction, without ``query_id`` where that is NULL."""
+    updated_at = F.when(F.col("kind") == "deleted", F.col("before.updated_at")).otherwise(F.col("after.updated_at"))
+    ts = F.coalesce(F.concat(F.date_format(updated_at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00")), F.lit(""))
+    return F.to_json(
+        F.struct(F.col("order_id").cast("string").alias("event_id"), ts.alias("source_commit_ts"), operation.alias("operation"),
+                 query_id.alias("query_id")), {"ignoreNullFields": "true"})
+
+
 def render_reactions(changes_out: DataFrame, base_url: str = DEFAULT_BASE_URL,
                      plain_queries: tuple[str, ...] = ("all-orders",)) -> DataFrame:
     """HTTP reaction per added or updated result row: url, method and JSON body.
@@ -194,27 +203,54 @@ def render_reactions(changes_out: DataFrame, base_url: str = DEFAULT_BASE_URL,
     """
     rows = changes_out.where(F.col("kind").isin("added", "updated"))
     plain = F.col("query_id").isin(list(plain_queries))
-    ts = F.coalesce(
-        F.concat(F.date_format(F.col("after.updated_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00")),
-        F.lit(""),
-    )
-    event = F.col("after.id").cast("string")
     operation = F.when(F.col("kind") == "added", "INSERT").otherwise("UPDATE")
-    body = F.when(
-        plain,
-        F.to_json(F.struct(event.alias("event_id"), ts.alias("source_commit_ts"), operation.alias("operation"))),
-    ).otherwise(
-        F.to_json(F.struct(event.alias("event_id"), ts.alias("source_commit_ts"), operation.alias("operation"),
-                           F.col("query_id").alias("query_id")))
-    )
     url = F.concat(F.lit(base_url.rstrip("/")), F.when(plain, F.lit("/events")).otherwise(F.lit("/filtered-events")))
     extra = [c for c in changes_out.columns if c not in RESULT_COLUMNS]
     return rows.select(
         "query_id", "order_id", "seq", "ordinal", "kind", url.alias("url"), F.lit("POST").alias("method"),
-        body.alias("body"), *extra,
+        _body(operation, F.when(~plain, F.col("query_id"))).alias("body"), *extra,
     )
 
 
+@dataclass(frozen=True)
+class Route:
+    """Where the result changes of a query are posted, from an instant on or from the beginning.
+
+    ``operations`` names the operation reported for each kind of change; other
+    kinds are not posted.
+    """
+
+    query_id: str
+    path: str
+    names_query: bool = True
+    start: dt.datetime | None = None
+    operations: tuple[tuple[str, str], ...] = (("added", "INSERT"), ("updated", "UPDATE"))
+
+
+# The routes of the benchmark's queries, each registered together with its query.
+RUNTIME_ROUTES = [
+    Route("all-orders", "/events", names_query=False),
+    Route("high-value-orders", "/filtered-events"),
+    Route("cancelled-orders", "/filtered-events", start=LATE_START),
+    Route("rush-orders", "/filtered-events", start=LATE_START),
+]
+
+
+def route_reactions(changes_out: DataFrame, routes: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """One reaction per result change and route that covers it.
+
+    ``routes`` has a row per route and kind of change: (query_id, kind,
+    operation, path, names_query, start_ts, after_seq). A route with a start
+    covers changes committed then or later, one with ``after_seq`` those behind
+    that log position.
+    """
+    covered = (F.col("start_ts").isNull() | (F.col("commit_ts") >= F.col("start_ts"))) & (
+        F.col("after_seq").isNull() | (F.col("seq") > F.col("after_seq")))
+    return changes_out.join(routes, ["query_id", "kind"]).where(covered).select(
+        "query_id", "order_id", "seq", "ordinal", "kind", F.concat(F.lit(base_url.rstrip("/")), F.col("path")).alias("url"),
+        F.lit("POST").alias("method"), _body(F.col("operation"), F.when(F.col("names_query"), F.col("query_id"))).alias("body"))
+
+
 class Sender:
     """Delivers one reaction; returns None on success or an error text."""
 

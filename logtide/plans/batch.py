@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.operators import dashboard, debezium, metrics, monitoring, pgoutput, reports, standing, tables, wal2json, webhook
+from logtide.operators import dashboard, debezium, metrics, monitoring, pgoutput, reports, runs, standing, tables, wal2json, webhook
 from logtide.operators.ordered import chunk_width
 from logtide.operators.quantiles import materialize
 from logtide.session import ensure_utc, work_dir
@@ -232,6 +232,16 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.run_summary(_obs(spark, tables_dir), _t(spark, tables_dir, "benchmark_runs"))
 
 
+def benchmark_run_records(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The full record of every benchmark run, written as a table below ``folder``."""
+    records = runs.run_records(
+        _obs(spark, tables_dir), _t(spark, tables_dir, "benchmark_runs"), _t(spark, tables_dir, "slot_polls"),
+        _t(spark, tables_dir, "metric_history"))
+    path = f"{folder or work_dir(spark, 'runs')}/run_records"
+    records.coalesce(1).write.mode("overwrite").parquet(path)  # a row per run
+    return spark.read.schema(records.schema).parquet(path)
+
+
 def latency_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latency summary per approach and load stage."""
     return reports.latency_by_stage(_obs(spark, tables_dir), _t(spark, tables_dir, "benchmark_runs"))

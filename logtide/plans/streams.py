@@ -17,7 +17,7 @@ from logtide.plans import batch
 from logtide.schemas import BENCHMARK_EVENTS, OBSERVATION_COLUMNS
 from logtide.session import ensure_utc, work_dir
 from logtide.sources import read_table, table_path
-from logtide.streaming import aggregates, ingest, parts, stateful
+from logtide.streaming import aggregates, ingest, parts, reactions, stateful
 from logtide.streaming.storage import latest_version, publish_version
 
 SOURCES = {"wal2json": "wal2json_log", "debezium": "debezium_records", "pgoutput": "pgoutput_frames", "webhooks": "webhook_log"}
@@ -156,6 +156,18 @@ def run_standing_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_reaction_routes(spark: SparkSession, tables_dir: str, base_url: str = standing.DEFAULT_BASE_URL) -> DataFrame:
+    """Reactions of the standing queries over the change feed, by the routes registered with them."""
+    ensure_utc(spark)
+    work = work_dir(spark, "reaction-routes")
+    for q in standing.RUNTIME_REGISTRY:
+        stateful.register_query(spark, f"{work}/queries", q)
+    for r in standing.RUNTIME_ROUTES:
+        reactions.register_route(spark, f"{work}/routes", r)
+    return reactions.run_reactions(spark, table_path(tables_dir, "wal2json_log"), f"{work}/queries", f"{work}/routes",
+                                   f"{work}/results", f"{work}/checkpoint", base_url)
+
+
 def deliver_reactions(spark: SparkSession, tables_dir: str, sender: standing.Sender | None = None) -> DataFrame:
     """Deliver rendered reactions in per-key order; one outcome per reaction."""
     ensure_utc(spark)

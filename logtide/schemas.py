@@ -124,6 +124,7 @@ TABLES = {
     "shop_orders": SHOP_ORDERS,
     "shop_customers": SHOP_CUSTOMERS,
     "metric_samples": METRIC_SAMPLES,
+    "metric_history": METRIC_SAMPLES,
     "slot_snapshots": SLOT_SNAPSHOTS,
     "slot_polls": SLOT_SNAPSHOTS,
     "publications": PUBLICATIONS,

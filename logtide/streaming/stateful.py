@@ -265,14 +265,18 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 
+def without_redone(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """Rows of all micro-batches, less those of orders that a later one evaluated again."""
+    redone = spark.read.parquet(f"{root}/redone").groupBy("query_id", "order_id").agg(F.max("batch").alias("__from"))
+    return rows.join(redone, ["query_id", "order_id"], "left").where(F.col("__from").isNull() | (F.col("batch") >= F.col("__from")))
+
+
 def read_result_changes(spark: SparkSession, root: str) -> DataFrame:
-    """The result changes of all micro-batches, less those of orders evaluated again later."""
+    """The result changes of all micro-batches."""
     path = f"{root}/changes"
     if not path_exists(spark, path):
         return spark.createDataFrame([], RESULT_SCHEMA)
-    redone = spark.read.parquet(f"{root}/redone").groupBy("query_id", "order_id").agg(F.max("batch").alias("__from"))
-    return spark.read.parquet(path).join(redone, ["query_id", "order_id"], "left").where(
-        F.col("__from").isNull() | (F.col("batch") >= F.col("__from"))).select(*RESULT_SCHEMA.fieldNames())
+    return without_redone(spark, root, spark.read.parquet(path)).select(*RESULT_SCHEMA.fieldNames())
 
 
 def run_standing_queries(spark: SparkSession, source: str, registry: str, root: str, checkpoint: str,

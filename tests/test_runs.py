@@ -1,9 +1,12 @@
 """Run tagging against a brute-force search over made-up runs and observations."""
 
 import datetime as dt
+import os
 import random
 
-from logtide.operators import reports
+from logtide.operators import metrics, reports, runs
+from logtide.plans import batch
+from logtide.sources import read_table
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -50,3 +53,41 @@ def test_tag_runs_without_untagged_rows_keeps_table(spark):
     runs_df = spark.createDataFrame([("x", "drasi", "s", T0, T0 + dt.timedelta(hours=1))],
                                     "run_id string, approach string, stage string, started_at timestamp, ended_at timestamp")
     assert [tuple(r) for r in reports.tag_runs(obs_df, runs_df).collect()] == [(1, "r", "drasi", T0)]
+
+
+def mean(values):
+    return sum(values) / len(values) if values else None
+
+
+def test_run_records_match_brute_force(spark, tmp_path):
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    table = lambda name: read_table(spark, sf, name)
+    stored = table("benchmark_runs")
+    start = stored.agg({"started_at": "min"}).first()[0]
+    at = lambda hours: start + dt.timedelta(hours=hours)
+    # Made-up runs that overlap the stored ones, have no end, no length, another approach, or span centuries.
+    extra = [("x-open", "debezium", at(0), None), ("x-empty", "debezium", at(1), at(1)), ("x-long", "wal2json", at(-1), at(200)),
+             ("x-other", "trigger", at(0), at(3)), ("x-ever", "drasi", dt.datetime(1800, 1, 1), dt.datetime(2900, 1, 1)), ("x-late", "drasi", at(9000), at(9001))]
+    more = spark.createDataFrame([(i, a, "stress", s, e, 1, 2, None, "note") for i, a, s, e in extra], stored.schema)
+    all_runs = stored.unionByName(more).cache()
+    got = {r["run_id"]: r for r in runs.run_records(table("benchmark_events"), all_runs, table("slot_polls"), table("metric_history")).collect()}
+    polls = table("slot_polls").select("ts", "slot_name", metrics.retained_bytes().alias("b")).collect()
+    cpu = metrics.cpu_usage(table("metric_history")).collect()
+    net = metrics.counter_rates(table("metric_history")).collect()
+    tagged = reports.tag_runs(table("benchmark_events"), all_runs).groupBy("run_id").count().collect()
+    events = {r["run_id"]: r["count"] for r in tagged}
+    rows = all_runs.collect()
+    assert len(got) == len(rows)
+    close = lambda a, b: a == b or abs(a - b) < 1e-9 * abs(b)
+    for r in rows:
+        inside = lambda t: r["ended_at"] is not None and r["started_at"] <= t < r["ended_at"]
+        record = got[r["run_id"]]
+        assert record["events"] == events.get(r["run_id"], 0) and record["notes"] == r["notes"]
+        kept = [p["b"] for p in polls if p["slot_name"] == runs.SLOTS.get(r["approach"]) and p["b"] is not None and inside(p["ts"])]
+        assert record["max_retained_bytes"] == max(kept, default=None)
+        assert close(record["avg_cpu_busy_pct"], mean([c["cpu_busy_pct"] for c in cpu if inside(c["t"])]))
+        for panel in ("net_rx", "net_tx"):
+            assert close(record[f"avg_{panel}"], mean([c["rate"] for c in net if c["panel"] == panel and inside(c["t"])]))
+    assert sum(r["max_retained_bytes"] is not None for r in got.values()) > 3 and got["x-ever"]["avg_net_rx"] > 0
+    written = batch.benchmark_run_records(spark, sf, str(tmp_path)).collect()
+    assert len(written) == stored.count() and spark.read.parquet(f"{tmp_path}/run_records").count() == len(written)
