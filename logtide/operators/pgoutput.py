@@ -7,8 +7,11 @@ sees Relation, Insert, Update and Delete frames.
 
 Frames depend on earlier frames of their stream: the commit time comes from
 the latest Begin frame and column names from the latest Relation frame with
-the same id. Both lookups are chunked as-of scans (``ordered.running``), so a
-single stream or one hot relation is still processed by many tasks.
+the same id. The log is therefore read twice. The first reading keeps the
+fixed-size fields of each frame and the rare relation definitions. From these
+come commit times and places within transactions, by chunked scans that spread
+a single stream over many tasks (``ordered.running``), and the spans of the log
+in which a definition holds. The second reading decodes the rows.
 """
 
 from __future__ import annotations
@@ -18,12 +21,13 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtide.functions import PG_EPOCH_MICROS, latency_ms
 from logtide.operators.ordered import chunk_width, running
+from logtide.operators.quantiles import materialize
 from logtide.operators.wal2json import first_arrival, once
 
 # Functions of this module run on executors; ship them by value so workers
@@ -132,9 +136,8 @@ def _be_int(value: Column, start: int, length: int, signed: bool = True) -> Colu
     return F.conv(F.hex(F.substring(value, start, length)), 16, -10 if signed else 10).cast("long")
 
 
-def frames(raw: DataFrame) -> DataFrame:
-    """Deduplicated frames with tag, length and Begin commit time."""
-    f = first_arrival(raw.select("stream_id", "seq", "value", "observed_at"), ["stream_id", "seq"])
+def _fields(raw: DataFrame) -> DataFrame:
+    """Frames with tag, length, Begin commit time and relation id."""
     tag = F.substring("value", 1, 1).cast("string")
     length = F.octet_length("value")
     begin_ok = (tag == "B") & (length >= MIN_BEGIN_BYTES)
@@ -142,7 +145,8 @@ def frames(raw: DataFrame) -> DataFrame:
     micros = F.try_add(_be_int(F.col("value"), 10, 8), F.lit(PG_EPOCH_MICROS))
     commit = F.when(micros.between(*VALID_MICROS), F.timestamp_micros(micros))
     return (
-        f.withColumn("tag", tag)
+        raw.select("stream_id", "seq", "value", "observed_at")
+        .withColumn("tag", tag)
         .withColumn("frame_bytes", length.cast("int"))
         .withColumn("begin_ts", F.when(begin_ok, commit))
         .withColumn("begin_seq", F.when(tag == "B", F.col("seq")))
@@ -150,6 +154,23 @@ def frames(raw: DataFrame) -> DataFrame:
     )
 
 
+def frames(raw: DataFrame) -> DataFrame:
+    """Deduplicated frames with tag, length and Begin commit time."""
+    return _fields(first_arrival(raw.select("stream_id", "seq", "value", "observed_at"), ["stream_id", "seq"]))
+
+
+def _first_frames(fields: DataFrame, *columns: str | Column) -> DataFrame:
+    """Some columns of the first copy of each frame; of copies that arrived together, all callers take the same."""
+    kept = fields.select("stream_id", "seq", "observed_at", F.xxhash64("value").alias("__hash"), *columns)
+    return first_arrival(kept, ["stream_id", "seq"]).drop("__hash")
+
+
+def heads(raw: DataFrame) -> DataFrame:
+    """Deduplicated frames without their bodies, but for the ``definition`` in Relation frames."""
+    definition = F.when(F.col("tag") == "R", F.col("value")).alias("definition")
+    return _first_frames(_fields(raw), "tag", "frame_bytes", "begin_ts", "begin_seq", "rel_id", definition)
+
+
 def with_commit_time(fr: DataFrame, width: float | None = None) -> DataFrame:
     """Attach the commit time of the latest valid Begin frame, and the position of the latest of any length."""
     return running(
@@ -161,27 +182,26 @@ def with_commit_time(fr: DataFrame, width: float | None = None) -> DataFrame:
 
 def commit_times(raw: DataFrame) -> DataFrame:
     """Every frame with the commit time of the transaction it belongs to."""
-    return with_commit_time(frames(raw)).select("stream_id", "seq", "tag", "commit_ts", "observed_at")
+    return with_commit_time(materialize(heads(raw).drop("definition"))).select("stream_id", "seq", "tag", "commit_ts", "observed_at")
+
 
+def _versions() -> WindowSpec:
+    """The Relation frames of one relation id in log order: one per connection, so few."""
+    return Window.partitionBy("stream_id", "rel_id").orderBy("seq")
 
-def relations(raw: DataFrame, fr: DataFrame | None = None) -> DataFrame:
+
+def relations(raw: DataFrame) -> DataFrame:
     """Versioned relation registry: one row per Relation frame.
 
     ``valid_to_seq`` is the position of the next Relation frame with the same
-    stream and relation id. Relation frames are rare (one per relation per
-    connection), so the window per relation id is small.
+    stream and relation id.
     """
-    from pyspark.sql import Window
-
-    fr = fr if fr is not None else frames(raw)
-    rel = once(fr.where(F.col("tag") == "R"), _parse_bodies("value"), "body")
-    rel = rel.where(F.col("body.error").isNull())
-    w = Window.partitionBy("stream_id", "rel_id").orderBy("seq")
-    return rel.select(
+    rel = once(heads(raw).where(F.col("tag") == "R"), _parse_bodies("definition"), "body")
+    return rel.where(F.col("body.error").isNull()).select(
         "stream_id",
         F.col("rel_id").cast("int").alias("rel_id"),
         "seq",
-        F.lead("seq").over(w).alias("valid_to_seq"),
+        F.lead("seq").over(_versions()).alias("valid_to_seq"),
         F.col("body.schema_name").alias("schema_name"),
         F.col("body.table_name").alias("table_name"),
         F.col("body.columns").alias("columns"),
@@ -190,26 +210,34 @@ def relations(raw: DataFrame, fr: DataFrame | None = None) -> DataFrame:
     )
 
 
-def resolved_rows(raw: DataFrame, with_ordinal: bool = True) -> DataFrame:
+def _definitions(head: DataFrame) -> DataFrame:
+    """The span of the log in which each definition of a relation holds, from ``rel_seq`` to before ``__until``.
+
+    Definitions are sent again after each reconnect. Those that change nothing
+    are left out, so a relation has few spans however long the log is. A frame
+    that cannot be read defines nothing.
+    """
+    rel = once(head.where(F.col("tag") == "R"), _parse_bodies("definition"), "body").select(
+        "stream_id", "rel_id", "seq", F.struct("body.schema_name", "body.table_name", "body.columns", "body.error").alias("__def"))
+    new = rel.withColumn("__before", F.lag("__def").over(_versions())).where(~F.col("__def").eqNullSafe(F.col("__before")))
+    named = F.when(F.col("__def.error").isNull(), F.col("__def"))
+    return new.select("stream_id", "rel_id", F.col("seq").alias("rel_seq"), F.lead("seq").over(_versions()).alias("__until"),
+                      *[named[c].alias(c) for c in ("schema_name", "table_name", "columns")])
+
+
+def resolved_rows(raw: DataFrame, with_ordinal: bool = True, head: DataFrame | None = None) -> DataFrame:
     """Insert, update and delete frames with commit time, ordinal and relation.
 
     Columns: stream_id, seq, observed_at, tag, frame_bytes, commit_ts,
     ordinal (NULL unless ``with_ordinal``, which costs one more ordered scan),
     rel_seq (position of the relation definition, NULL if unknown),
     schema_name, table_name, columns and the parsed tuple cells (``body``).
-
-    The order-dependent scans run on a narrow projection of the frames
-    (positions, tags and Begin times, no frame bytes); their result joins
-    back to the parsed frames on (stream_id, seq), the key the frames are
-    already partitioned by after deduplication, so the frame bytes cross
-    the network once.
+    ``head`` has the stored ``heads`` of the frames, if the caller has them.
     """
-    fr = frames(raw)
-    # Statistics of the raw position column only: a pruned scan, no decoding.
-    width = chunk_width(raw.select("seq"), "seq")
-    narrow = fr.select("stream_id", "seq", "tag", "rel_id", "begin_ts", "begin_seq")
-    timed = with_commit_time(narrow, width)
+    head = materialize(heads(raw)) if head is None else head
+    width = chunk_width(head, "seq")
     dml = F.col("tag").isin("I", "U", "D")
+    timed = with_commit_time(head.select("stream_id", "seq", "tag", "begin_ts", "begin_seq"), width)
     if with_ordinal:
         # Position among the row frames of the same transaction.
         numbered = running(
@@ -219,24 +247,14 @@ def resolved_rows(raw: DataFrame, with_ordinal: bool = True) -> DataFrame:
         ).withColumn("ordinal", (F.col("__n") - 1).cast("int"))
     else:
         numbered = timed.withColumn("ordinal", F.lit(None).cast("int"))
-    # Latest Relation frame with the same id, per stream.
-    located = running(
-        numbered.where(F.col("tag").isin("R", "I", "U", "D")),
-        ["stream_id", "rel_id"], ["seq"],
-        lasts={"rel_seq": F.when(F.col("tag") == "R", F.col("seq"))},
-        width=width,
-    )
-    meta = located.where(dml).select("stream_id", "seq", "commit_ts", "ordinal", "rel_seq")
-    wide = once(
-        fr.where(dml).select("stream_id", "seq", "observed_at", "tag", "frame_bytes", "rel_id", "value"),
-        _parse_bodies("value"), "body",
-    ).drop("value")
-    rows = wide.join(meta, on=["stream_id", "seq"], how="inner")
-    rel = relations(raw, fr).select(
-        "stream_id", F.col("rel_id").cast("long").alias("rel_id"), F.col("seq").alias("rel_seq"),
-        "schema_name", "table_name", "columns",
-    )
-    return rows.join(rel, on=["stream_id", "rel_id", "rel_seq"], how="left")
+    meta = numbered.where(dml).select("stream_id", "seq", "commit_ts", "ordinal")
+    parsed = once(_fields(raw).where(dml), _parse_bodies("value"), "parsed")
+    cells = F.struct(*[f"parsed.{c}" for c in ("old_cells", "new_cells", "new_flags", "error")])
+    rows = _first_frames(parsed, "tag", "frame_bytes", "rel_id", cells.alias("body")).join(meta, ["stream_id", "seq"])
+    d = _definitions(head).withColumnsRenamed({"stream_id": "__stream", "rel_id": "__rel"})
+    held = (F.col("stream_id") == F.col("__stream")) & (F.col("rel_id") == F.col("__rel")) & (F.col("seq") > F.col("rel_seq")) & (
+        F.col("__until").isNull() | (F.col("seq") < F.col("__until")))
+    return rows.join(d, held, "left").drop("__stream", "__rel", "__until")
 
 
 def _cell(cols: Column, cells: Column, name: str) -> Column:
@@ -348,11 +366,11 @@ def rejects(raw: DataFrame) -> DataFrame:
     whose relation id has no earlier Relation frame in its stream;
     no_commit_time: a row frame with no earlier valid Begin frame.
     """
-    fr = frames(raw)
-    short = fr.where((F.col("tag") == "B") & (F.col("frame_bytes") < MIN_BEGIN_BYTES)).select(
+    head = materialize(heads(raw))
+    short = head.where((F.col("tag") == "B") & (F.col("frame_bytes") < MIN_BEGIN_BYTES)).select(
         "stream_id", "seq", F.lit("short_begin").alias("reason")
     )
-    rows = resolved_rows(raw, with_ordinal=False)
+    rows = resolved_rows(raw, with_ordinal=False, head=head)
     bad_rows = rows.select(
         "stream_id", "seq",
         F.when(F.col("rel_seq").isNull(), "unknown_relation")

@@ -8,7 +8,8 @@ and writes only the parts with its orders.
 
 ``update_statuses`` applies status updates to an orders table kept the same way.
 
-``run_standing_queries`` keeps the last change of each order that a query saw,
+``run_standing_queries`` keeps the last change of each order that a query saw
+(in parts, of which a micro-batch touches those with its orders),
 and re-reads the query registry every micro-batch, so new queries start without
 restarting the stream. An order with a change that arrives late is evaluated
 again from its stored changes, and the new result changes replace the old ones.
@@ -225,11 +226,14 @@ def standing_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registr
     fresh = spark.read.parquet(batch_path(f"{work}/arrivals", batch_id)).where(F.col("replaces").isNull())
     changes = wal2json.decode_changes(fresh).where(F.col("order_id").isNotNull())
     changes.write.mode("overwrite").parquet(batch_path(f"{work}/changes", batch_id))
+    part = parts.bucket_of("order_id")
+    touched = [r[0] for r in spark.read.parquet(batch_path(f"{work}/changes", batch_id)).select(part).distinct().collect()]
     stored = spark.read.parquet(f"{work}/changes").where(F.col("batch") <= batch_id)
 
     since = _queries_since(spark, registry, root, batch_id)
     base = _base_version(spark, f"{root}/tails", batch_id)
-    before = None if base is None else spark.read.parquet(version_path(f"{root}/tails", base))
+    tail_schema = T.StructType([*changes.schema.fields, T.StructField("sees", T.StringType())])
+    before = None if base is None else parts.read_parts(spark, f"{root}/tails", tail_schema, base, touched)
     groups: dict[str, list[standing.StandingQuery]] = {}
     for q in _registered(spark, registry):
         groups.setdefault(f"{since[q.query_id]} {q.start}", []).append(q)
@@ -247,9 +251,9 @@ def standing_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registr
             ends = ends.unionByName(known.join(new, "order_id", "left_anti").select(*ends.columns))
         tails.append(ends.withColumn("sees", F.lit(name)))
     if outs:
-        for frames, path in ((outs, batch_path(f"{root}/changes", batch_id)), (redone, batch_path(f"{root}/redone", batch_id)),
-                             (tails, version_path(f"{root}/tails", batch_id))):
+        for frames, path in ((outs, batch_path(f"{root}/changes", batch_id)), (redone, batch_path(f"{root}/redone", batch_id))):
             reduce(DataFrame.unionByName, frames).write.mode("overwrite").parquet(path)
+        parts.write_parts(reduce(DataFrame.unionByName, tails).repartition(part), f"{root}/tails", batch_id, part, base, touched)
         publish_version(spark, f"{root}/tails", batch_id, {"previous": base, "since": since})
 
 

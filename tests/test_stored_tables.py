@@ -11,7 +11,7 @@ from logtide.operators import tables, wal2json
 from logtide.plans import streams
 from logtide.schemas import SHOP_ORDERS
 from logtide.sources import read_table
-from logtide.streaming import parts, stateful
+from logtide.streaming import arrivals, parts, stateful
 from logtide.streaming.storage import publish_version
 
 AT = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
@@ -117,3 +117,14 @@ def test_scenario_stores_its_summary(spark, sf):
     captured = wal2json.observations(read_table(spark, sf, "wal2json_log")).where("notes not like '%filtered%'")
     assert len(got) == 1 and got[0]["label"] == "wal2json" and got[0]["total_events"] == captured.count()
     assert spark.read.parquet(f"{folder}/summary").collect() == got
+
+
+def test_history_is_looked_up_per_source_partition(spark):
+    """One partition is far ahead; a few new rows in each must not bring back all that lies between."""
+    stored = spark.range(10_000).selectExpr("'t' topic", "cast(id % 2 as int) partition", "id + (id % 2) * 1000000 offset").unionByName(
+        spark.createDataFrame([("t", 5, None), (None, 0, 7)], "topic string, partition int, offset bigint"))
+    new = spark.createDataFrame([("t", 0, 500), ("t", 0, 510), ("t", 1, 1_009_001), ("t", 1, 1_009_005), (None, 0, 7)],
+                                "topic string, partition int, offset bigint")
+    found = arrivals.near(stored, new, ["topic", "partition", "offset"], "offset").collect()
+    assert {(r["topic"], r["partition"], r["offset"]) for r in found} == {
+        *{("t", 0, i) for i in range(500, 511, 2)}, *{("t", 1, i) for i in range(1_009_001, 1_009_006, 2)}, ("t", 5, None), (None, 0, 7)}
