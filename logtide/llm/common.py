@@ -27,6 +27,17 @@ def utf8(col: str) -> Column:
     return text_or_empty(col).cast("binary")
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The used columns, and all others within one column ``others``, where their names clash with nothing."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, (F.struct(*others) if others else F.lit(None)).alias("others"))
+
+
+def put_back(docs: DataFrame, *used: str) -> list[Column]:
+    """The columns of ``docs`` as they were, to be selected from a frame made by ``set_aside``; used ones as they are now."""
+    return [F.col(c) if c in used else F.col("others")[c].alias(c) for c in docs.columns]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a frame below the shared checkpoint folder and read it back.
 

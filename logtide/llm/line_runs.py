@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
 
-from logtide.llm.common import text_or_empty, utf8
+from logtide.llm.common import put_back, set_aside, text_or_empty, utf8
 
 WINDOWS = ArrayType(StructType([
     StructField("name", BinaryType()), StructField("line", IntegerType()), StructField("last", IntegerType())]))
@@ -93,14 +93,15 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_
 def drop_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 10) -> DataFrame:
     """The documents, with later copies of repeated line runs deleted from the text.
 
-    Adds ``n_lines_removed``. All rows stay, also those left without text.
+    Adds ``n_lines_removed``, or replaces it. All rows stay, also those left without text.
     Null texts stay null. Rows that repeat both key and text count as one
     document and get the same result; the order between documents is that of
     the key, null first. Other columns stay as they are.
     """
     cuts = repeated_runs(docs, key, text, min_words).select(
         F.col("key").alias("_key"), F.col("digest").alias("_digest"), F.col("cuts").alias("_cuts"))
-    marked = docs.join(cuts, F.col(key).eqNullSafe(F.col("_key"))
+    docs = docs.drop("n_lines_removed")
+    marked = set_aside(docs, key, text).join(cuts, F.col(key).eqNullSafe(F.col("_key"))
                        & (F.xxhash64(text_or_empty(text)) == F.col("_digest")), "left")
     lines = lambda c: F.size(F.split(text_or_empty(c), "\n", -1))
     cleaned = F.arrow_udf(_without, StringType())(F.col(text), F.col("_cuts"))
@@ -108,4 +109,4 @@ def drop_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text",
             .withColumn("n_lines_removed", F.when(F.col("_cuts").isNull(), 0).when(F.col("_cleaned") == "", lines(text))
                         .otherwise(lines(text) - lines("_cleaned")))
             .withColumn(text, F.when(F.col("_cuts").isNull(), F.col(text)).otherwise(F.col("_cleaned")))
-            .drop("_key", "_digest", "_cuts", "_cleaned"))
+            .select(*put_back(docs, key, text), "n_lines_removed"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from logtide.llm.common import utf8
+from logtide.llm.common import put_back, set_aside, utf8
 
 SPACES = b" \t\n\x0b\x0c\r"
 CONTINUATION = bytes(range(0x80, 0xC0))
@@ -154,8 +154,9 @@ def judge(docs: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:
     odds = spark.createDataFrame(sorted(fit(counted).items()), "_votes string, _posterior double")
     words = F.col("_f.n_words")
     failed = (words < 10) | (100 * F.col("_f.n_repeat_words") > 20 * words)
-    return (
-        docs.drop("quality_")
+    docs = docs.drop("quality_")
+    judged = (
+        set_aside(docs, text)
         .withColumn("_f", _features(utf8(text)))
         .withColumn("_votes", _votes())
         # At most 3 ** len(rules()) rows.
@@ -165,5 +166,5 @@ def judge(docs: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:
             failed.alias("base_failed"),
             F.col("_posterior").alias("posterior"),
             (~failed & (F.coalesce("_posterior", F.lit(0.0)) >= least)).alias("kept")))
-        .drop("_f", "_votes", "_posterior")
     )
+    return judged.select(*put_back(docs, text), "quality_")

@@ -2,7 +2,7 @@
 
 Known forms are assignments to names like password or token, access key ids,
 and long lower-case hex strings. Beyond those, every long token that mixes
-letters and digits is a candidate. Its encoding (hex, base 36 or base 64) gives
+letters and digits is a candidate. Its encoding (hex, base 36, 62 or 64) gives
 the alphabet, and three tests ask whether its characters could be independent
 uniform draws from it: a chi-squared test of the symbol counts, a runs test of
 the upper and lower half of the alphabet, and the serial correlation of
@@ -28,7 +28,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.common import text_or_empty
+from logtide.llm.common import put_back, set_aside, text_or_empty
 
 KINDS = ("assign", "access", "hex", "random")  # also their order among equal starts
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -92,7 +92,8 @@ def evidence(token: Column) -> Column:
     """How clearly a token is not random, as -10 log10 of its p-value; null if it has no encoding."""
     plain = F.translate(token, "-_", "+/")
     size = (F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16)
-            .when(token.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 36).otherwise(64)).cast("double")
+            .when(token.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 36)
+            .when(token.rlike("^[0-9A-Za-z]+$"), 62).otherwise(64)).cast("double")
     one_case = F.when(token.rlike("^[0-9A-Z]+$"), F.lower(plain)).otherwise(plain)
     codes = F.transform(F.split(one_case, ""), lambda c: (F.instr(F.lit(SYMBOLS), c) - 1).cast("double"))
 
@@ -184,8 +185,9 @@ def find_secrets(docs: DataFrame, text: str = "text", rate: float = FALSE_DISCOV
         return F.struct(v["known"].alias("known"), F.array_sort(F.concat(v["known"], added.cast(SPAN))).alias("all"))
 
     both = _let(known_forms(body), lambda known: _let(F.struct(known.alias("known"), random(known).alias("random")), combine))
-    return (docs.drop("known_", "secrets_").withColumn("_s", both)
-            .withColumn("known_", F.col("_s.known")).withColumn("secrets_", F.col("_s.all")).drop("_s"))
+    docs = docs.drop("known_", "secrets_")
+    found = set_aside(docs, text).withColumn("_s", both)
+    return found.select(*put_back(docs, text), F.col("_s.known").alias("known_"), F.col("_s.all").alias("secrets_"))
 
 
 def listed(spans: Column) -> Column:
