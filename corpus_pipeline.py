@@ -12,25 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm import bulk_packing, line_runs, quality, secrets, simhash
-from logtide.llm.common import stored, text_or_empty
+from logtide.llm.common import put_back, set_aside, stored, text_or_empty
 from logtide.llm.tokens import ranks_path
 
 
+USED = ("doc_id", "text")  # each stage sets the other columns aside, so their names clash with none of its own
+
+
 def _updated(docs: DataFrame, changed: DataFrame) -> DataFrame:
     """The columns of docs from a changed frame, with the character count brought up to date."""
+    changed = changed.select(*put_back(docs, *USED))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length(text_or_empty("text")).cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+    return changed
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality.judge(docs).where("quality_.kept").select(*docs.columns)
+    return quality.judge(set_aside(docs, *USED)).where("quality_.kept").select(*put_back(docs, *USED))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Delete line runs that stand in an earlier place, and documents of which no word is left."""
-    cleaned = line_runs.drop_repeated_runs(docs)
+    cleaned = line_runs.drop_repeated_runs(set_aside(docs, *USED))
     return _updated(docs, cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")))
 
 
@@ -41,14 +45,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     so the hash of the text tells them apart.
     """
     place = F.struct(F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1)).alias("id"), F.xxhash64("text").alias("digest"))
-    known = docs.withColumn("_place", place)
+    known = set_aside(docs, *USED).withColumn("_place", place)
     first = simhash.near_duplicates(known, "_place").where("component = _place").select("_place").distinct()
-    return known.join(first, "_place", "left_semi").dropDuplicates(["_place"]).select(*docs.columns)
+    return known.join(first, "_place", "left_semi").dropDuplicates(["_place"]).select(*put_back(docs, *USED))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark."""
-    found = secrets.find_secrets(docs)
+    found = secrets.find_secrets(set_aside(docs, *USED))
     return _updated(docs, found.withColumn("text", secrets.redact(F.col("text"), F.col("secrets_"))))
 
 
