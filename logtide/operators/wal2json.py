@@ -95,7 +95,12 @@ def _pick(aligned: str, name: str) -> Column:
 
 def message_times(log: DataFrame) -> DataFrame:
     """Position and commit time of every valid message, with or without changes."""
-    return parse_messages(log).where("valid").select("stream_id", "seq", parse_instant(F.col("msg.timestamp")).alias("commit_ts"))
+    return times_of(parse_messages(log))
+
+
+def times_of(messages: DataFrame) -> DataFrame:
+    """Position and commit time of every valid parsed message."""
+    return messages.where("valid").select("stream_id", "seq", parse_instant(F.col("msg.timestamp")).alias("commit_ts"))
 
 
 def explode_changes(messages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.operators import dashboard, debezium, metrics, monitoring, pgoutput, reports, runs, standing, tables, wal2json, webhook
+from logtide.operators import dashboard, debezium, metrics, monitoring, pgoutput, replicas, reports, runs, standing, tables, wal2json, webhook
 from logtide.operators.ordered import chunk_width
 from logtide.operators.quantiles import materialize
 from logtide.session import ensure_utc, work_dir
@@ -140,6 +140,11 @@ def paired_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.paired_latency(obs)
 
 
+def head_to_head_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which capture path is faster on the same order changes, for each two paths."""
+    return reports.head_to_head(paired_latency(spark, tables_dir))
+
+
 def fan_out_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain observations plus one tagged copy per matching standing query."""
     return pgoutput.observations(_t(spark, tables_dir, "pgoutput_frames"), queries=pgoutput.FAN_OUT_QUERIES)
@@ -375,6 +380,29 @@ def orders_as_of(spark: SparkSession, tables_dir: str,
     return tables.orders_as_of(base, wal2json_changes(spark, tables_dir), as_of, _log_width(spark, tables_dir), times)
 
 
+def net_order_changes(spark: SparkSession, tables_dir: str, from_ts: dt.datetime = dt.datetime(2026, 3, 4, tzinfo=dt.timezone.utc),
+                      to_ts: dt.datetime = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc), folder: str | None = None) -> DataFrame:
+    """Net effect on each order between two instants, for tables that are refreshed from time to time; written below ``folder``."""
+    base = materialize(tables.base_orders(_t(spark, tables_dir, "shop_orders")))
+    messages = materialize(wal2json.parse_messages(_t(spark, tables_dir, "wal2json_log")))
+    timed = materialize(tables.message_times(wal2json.changes_of(messages), _log_width(spark, tables_dir), wal2json.times_of(messages)))
+    old, new = (tables.apply_changes(base, tables.effective_by(timed, at)) for at in (from_ts, to_ts))
+    changes = replicas.net_changes(old, new)
+    path = f"{folder or work_dir(spark, 'extract')}/order_changes"
+    changes.write.mode("overwrite").parquet(path)
+    return spark.read.schema(changes.schema).parquet(path)
+
+
+def replica_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that differ between the tables rebuilt from the three capture logs."""
+    base = materialize(tables.base_orders(_t(spark, tables_dir, "shop_orders")))
+    return replicas.differences({
+        "wal2json": tables.apply_changes(base, wal2json_changes(spark, tables_dir)),
+        "debezium": tables.apply_changes(base, debezium.decode_changes(_t(spark, tables_dir, "debezium_records"))),
+        "pgoutput": replicas.apply_partial_changes(base, decode_pgoutput_changes(spark, tables_dir)),
+    })
+
+
 def order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version history of every order from the change log."""
     return tables.order_versions(wal2json_changes(spark, tables_dir), _log_width(spark, tables_dir))
