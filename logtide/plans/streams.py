@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from logtide.operators import dashboard, metrics, reports, standing, tables
 from logtide.plans import batch
-from logtide.schemas import BENCHMARK_EVENTS, OBSERVATION_COLUMNS
+from logtide.schemas import OBSERVATION_COLUMNS
 from logtide.session import ensure_utc, work_dir
 from logtide.sources import read_table, table_path
-from logtide.streaming import aggregates, ingest, parts, reactions, stateful
+from logtide.streaming import aggregates, ingest, observations, parts, reactions, stateful
 from logtide.streaming.storage import latest_version, publish_version
 
 SOURCES = {"wal2json": "wal2json_log", "debezium": "debezium_records", "pgoutput": "pgoutput_frames", "webhooks": "webhook_log"}
@@ -75,17 +75,25 @@ INGEST_FOR_APPROACH = {"wal2json": "wal2json", "debezium": "debezium", "drasi":
 def reset_observations(spark: SparkSession, tables_dir: str, approach: str | None = "drasi", folder: str | None = None) -> DataFrame:
     """Clear one approach's rows, or all for None, from the stored observations before a new run; returns what is left.
 
-    The table in ``folder`` is kept in parts by approach, and only the list of
-    parts changes. Where it has no table yet, the recorded observations are
-    stored first.
+    Where ``folder`` has no table yet, the recorded observations are stored first.
     """
     ensure_utc(spark)
     folder = folder or work_dir(spark, "observations")
-    if latest_version(spark, folder) is None:
-        parts.write_parts(read_table(spark, tables_dir, "benchmark_events"), folder, 0, "approach")
-        publish_version(spark, folder, 0)
-    parts.drop_parts(spark, folder, lambda value: approach is None or value == approach)
-    return parts.read_parts(spark, folder, BENCHMARK_EVENTS)
+    observations.store(read_table(spark, tables_dir, "benchmark_events"), folder)
+    observations.reset(spark, folder, approach)
+    return observations.read(spark, folder)
+
+
+def compact_observations(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Remove the copies that retried writes left in the stored observations, and merge small files; returns the table.
+
+    Where ``folder`` has no table yet, the recorded observations are stored first.
+    """
+    ensure_utc(spark)
+    folder = folder or work_dir(spark, "observations")
+    observations.store(read_table(spark, tables_dir, "benchmark_events"), folder)
+    observations.compact(spark, folder)
+    return observations.read(spark, folder)
 
 
 def run_scenario(spark: SparkSession, tables_dir: str, approach: str = "wal2json", folder: str | None = None) -> DataFrame:

@@ -30,6 +30,11 @@ def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
 
 
+def value_of(name: str) -> str:
+    """The value that a part holds, from its name."""
+    return unquote(name)
+
+
 def parts_of(spark: SparkSession, root: str, version: int) -> dict[str, int]:
     """The parts of a version, named as in their folders, each with the version that wrote it."""
     return json.loads(read_text(spark, f"{root}/_parts/{version}.json"))
@@ -52,7 +57,7 @@ def write_parts(df: DataFrame, root: str, version: int, by: Column | str, base:
 def drop_parts(spark: SparkSession, root: str, dropped: Callable[[str], bool]) -> int:
     """Publish a version without the parts of some values; nothing is read or written but the list of parts."""
     base = latest_version(spark, root)
-    kept = {k: v for k, v in parts_of(spark, root, base).items() if not dropped(unquote(k))}
+    kept = {k: v for k, v in parts_of(spark, root, base).items() if not dropped(value_of(k))}
     write_text(spark, f"{root}/_parts/{base + 1}.json", json.dumps(kept))
     publish_version(spark, root, base + 1, {"previous": base})
     return base + 1

@@ -33,6 +33,12 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """Sizes of the data files in the folder ``path``."""
+    fs, p = _fs(spark, path)
+    return [s.getLen() for s in fs.listStatus(p) if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (overwriting), e.g. a version pointer."""
     fs, p = _fs(spark, path)

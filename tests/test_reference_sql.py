@@ -18,6 +18,7 @@ CASES = [
     (batch.latest_filtered_observations, reports.LATEST_FILTERED_OBSERVATIONS_SQL),
     (batch.label_approach, reports.LABEL_APPROACH_SQL),
     (streams.reset_observations, reports.RESET_OBSERVATIONS_SQL),
+    (streams.compact_observations, reports.COMPACT_OBSERVATIONS_SQL),
     (batch.detach_runs, reports.DETACH_RUNS_SQL),
     (batch.tag_runs, reports.TAG_RUNS_SQL),
     (batch.duplicate_observations, reports.DUPLICATE_OBSERVATIONS_SQL),

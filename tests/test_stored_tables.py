@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtide.operators import tables, wal2json
+from logtide.operators.reports import duplicate_observations
 from logtide.plans import streams
-from logtide.schemas import SHOP_ORDERS
+from logtide.schemas import BENCHMARK_EVENTS, SHOP_ORDERS
 from logtide.sources import read_table
-from logtide.streaming import arrivals, parts, stateful
-from logtide.streaming.storage import publish_version
+from logtide.streaming import arrivals, observations, parts, stateful
+from logtide.streaming.storage import latest_version, publish_version
 
 AT = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
 
@@ -128,3 +129,25 @@ def test_history_is_looked_up_per_source_partition(spark):
     found = arrivals.near(stored, new, ["topic", "partition", "offset"], "offset").collect()
     assert {(r["topic"], r["partition"], r["offset"]) for r in found} == {
         *{("t", 0, i) for i in range(500, 511, 2)}, *{("t", 1, i) for i in range(1_009_001, 1_009_006, 2)}, ("t", 5, None), (None, 0, 7)}
+
+
+def test_compaction_rewrites_only_parts_with_copies_or_small_files(spark):
+    root = tempfile.mkdtemp(prefix="compact-")
+    day = lambda d: dt.datetime(2026, 3, d, 12, tzinfo=dt.timezone.utc)
+    row = lambda i, approach, d, latency, notes=None: (i, None, approach, "7", None, day(d), latency, None, "c", notes)
+    rows = [row(1, "a/b", 1, 1.0), row(2, "a/b", 1, 2.0), row(3, "a/b", 2, 0.0), row(4, "a/b", 2, -0.0), row(5, "a/b", 2, None),
+            row(9, "a/b", 2, None), row(8, "a/b", 2, None, ""), row(6, "c", 1, 1.0), row(7, "c", 1, 2.0)]
+    one = spark.createDataFrame(rows, BENCHMARK_EVENTS).coalesce(1)
+    observations.store(one, root)
+    assert observations.compact(spark, root) == ["a/b/2026-03-02"]
+    left = observations.read(spark, root)
+    assert sorted(r["id"] for r in left.collect()) == [1, 2, 3, 5, 6, 7, 8]
+    assert duplicate_observations(left).count() == 0
+    assert observations.compact(spark, root) == [] and latest_version(spark, root) == 1
+    many = tempfile.mkdtemp(prefix="compact-")
+    observations.store(spark.createDataFrame(rows, BENCHMARK_EVENTS).repartition(9), many)
+    assert len(observations.read(spark, many).inputFiles()) == 9
+    assert observations.compact(spark, many, small_bytes=10) == ["a/b/2026-03-02"]
+    assert observations.compact(spark, many) == ["a/b/2026-03-01", "c/2026-03-01"]
+    assert len(observations.read(spark, many).inputFiles()) == 3
+    assert sorted(map(str, observations.read(spark, many).collect())) == sorted(map(str, left.collect()))
