@@ -173,13 +173,25 @@ def rejects(records: DataFrame, topics: list[str] | None = None) -> DataFrame:
     return refused(parse_records(records, topics))
 
 
-def published_changes(records: DataFrame, publications: DataFrame, membership: DataFrame,
-                      publication: str = "orders_pub") -> DataFrame:
-    """Records of tables that belong to ``publication`` (or all, for all-tables).
+def in_publication(rows: DataFrame, publications: DataFrame, membership: DataFrame, publication: str) -> DataFrame:
+    """Rows whose (schema_name, table_name) belongs to ``publication``, which may cover all tables.
 
     Membership and publication lists are tiny catalog tables; the semi-join
     lets adaptive execution broadcast them.
     """
+    # Publications are a small catalog: read the one all-tables flag.
+    flag = publications.where(F.col("pubname") == publication).select("puballtables").first()
+    if flag is not None and flag[0]:
+        return rows
+    members = membership.where(F.col("pubname") == publication).select(
+        F.col("schemaname").alias("schema_name"), F.col("tablename").alias("table_name")
+    ).distinct()
+    return rows.join(members, on=["schema_name", "table_name"], how="left_semi")
+
+
+def published_changes(records: DataFrame, publications: DataFrame, membership: DataFrame,
+                      publication: str = "orders_pub") -> DataFrame:
+    """Records of tables that belong to ``publication``."""
     recs = parse_records(records).where("valid").where(F.col("env.source").isNotNull())
     recs = recs.select(
         "topic", "partition", "offset",
@@ -187,11 +199,4 @@ def published_changes(records: DataFrame, publications: DataFrame, membership: D
         F.col("env.source.table").alias("table_name"),
         F.col("env.op").alias("op"),
     )
-    members = membership.where(F.col("pubname") == publication).select(
-        F.col("schemaname").alias("schema_name"), F.col("tablename").alias("table_name")
-    ).distinct()
-    # Publications are a small catalog: read the one all-tables flag.
-    flag = publications.where(F.col("pubname") == publication).select("puballtables").first()
-    if flag is not None and flag[0]:
-        return recs
-    return recs.join(members, on=["schema_name", "table_name"], how="left_semi")
+    return in_publication(recs, publications, membership, publication)

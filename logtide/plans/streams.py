@@ -17,7 +17,7 @@ from logtide.plans import batch
 from logtide.schemas import OBSERVATION_COLUMNS
 from logtide.session import ensure_utc, work_dir
 from logtide.sources import read_table, table_path
-from logtide.streaming import aggregates, ingest, observations, parts, reactions, stateful
+from logtide.streaming import aggregates, ingest, observations, parts, reactions, replication, stateful
 from logtide.streaming.storage import latest_version, publish_version
 
 SOURCES = {"wal2json": "wal2json_log", "debezium": "debezium_records", "pgoutput": "pgoutput_frames", "webhooks": "webhook_log"}
@@ -133,6 +133,15 @@ def maintain_orders_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stateful.maintain_orders(spark, base, table_path(tables_dir, "wal2json_log"), f"{work}/orders", f"{work}/checkpoint")
 
 
+def replicate_published_tables(spark: SparkSession, tables_dir: str, publication: str = "orders_customers_pub") -> DataFrame:
+    """Current rows of every table of a publication, kept as a stream of connector records arrives."""
+    ensure_utc(spark)
+    work = work_dir(spark, "replicas")
+    return replication.replicate(
+        spark, table_path(tables_dir, "debezium_records"), read_table(spark, tables_dir, "publications"),
+        read_table(spark, tables_dir, "publication_tables"), publication, f"{work}/tables", f"{work}/checkpoint")
+
+
 def update_orders(spark: SparkSession, tables_dir: str, at: dt.datetime = tables.DEFAULT_LOAD_TIME,
                   folder: str | None = None) -> DataFrame:
     """Apply the status updates found in the change log to the stored orders table.

@@ -40,6 +40,11 @@ def parts_of(spark: SparkSession, root: str, version: int) -> dict[str, int]:
     return json.loads(read_text(spark, f"{root}/_parts/{version}.json"))
 
 
+def published(spark: SparkSession, root: str) -> list[str]:
+    """The parts of the published version."""
+    return list(parts_of(spark, root, latest_version(spark, root)))
+
+
 def write_parts(df: DataFrame, root: str, version: int, by: Column | str, base: int | None = None,
                 replaced: Collection[str] = ()) -> None:
     """Write ``df`` as parts of a new version of the table at ``root``, without publishing it.

@@ -46,7 +46,7 @@ from logtide.streaming.storage import (
 ORDER_VALUE_COLUMNS = ["customer_id", "amount", "currency", "status", "created_at", "updated_at", "channel"]
 
 
-def _base_version(spark: SparkSession, root: str, batch_id: int) -> int | None:
+def base_version(spark: SparkSession, root: str, batch_id: int) -> int | None:
     """The version a batch builds on: the published one, or its predecessor on replay."""
     text = read_text(spark, root + "/_LATEST")
     if text is None:
@@ -105,7 +105,7 @@ def seed_orders(spark: SparkSession, base: DataFrame, root: str, buckets: int =
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     # A change seen before is not newer than the stored position of its order.
     buckets = json.loads(read_text(spark, root + "/_LATEST"))["buckets"]
-    base_v = _base_version(spark, root, batch_id)
+    base_v = base_version(spark, root, batch_id)
     changes = wal2json.decode_changes(batch).where(F.col("order_id").isNotNull()).persist()  # read for its parts, then merged
     part = parts.bucket_of("id", buckets)
     touched = [r[0] for r in changes.select(F.col("order_id").alias("id")).select(part).distinct().collect()]
@@ -231,7 +231,7 @@ def standing_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registr
     stored = spark.read.parquet(f"{work}/changes").where(F.col("batch") <= batch_id)
 
     since = _queries_since(spark, registry, root, batch_id)
-    base = _base_version(spark, f"{root}/tails", batch_id)
+    base = base_version(spark, f"{root}/tails", batch_id)
     tail_schema = T.StructType([*changes.schema.fields, T.StructField("sees", T.StringType())])
     before = None if base is None else parts.read_parts(spark, f"{root}/tails", tail_schema, base, touched)
     groups: dict[str, list[standing.StandingQuery]] = {}
