@@ -125,6 +125,14 @@ def streaming_latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def load_sessions(spark: SparkSession, tables_dir: str, max_gap_seconds: float = 10.0) -> DataFrame:
+    """Load runs found in the observation stream, for tests whose runs nobody recorded."""
+    ensure_utc(spark)
+    work = work_dir(spark, "sessions")
+    return aggregates.streaming_sessions(
+        spark, table_path(tables_dir, "benchmark_events"), f"{work}/rows", f"{work}/checkpoint", max_gap_seconds)
+
+
 def maintain_orders_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders table kept current by merging each micro-batch of changes."""
     ensure_utc(spark)

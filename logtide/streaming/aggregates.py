@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from logtide.functions import PG_EPOCH_MICROS, round_half_away
 from logtide.operators.quantiles import weighted_percentiles
+from logtide.operators.reports import load_sessions
+from logtide.schemas import BENCHMARK_EVENTS
 from logtide.sources import read_stream
 from logtide.streaming.storage import batch_path, path_exists
 
@@ -97,3 +99,25 @@ def summarise_counts(counts: DataFrame) -> DataFrame:
     for c in ["avg_latency_ms", "p50_latency_ms", "p95_latency_ms", "p99_latency_ms"]:
         out = out.withColumn(c, round_half_away(F.col(c), 2))
     return out.select("approach", F.col("total_events").cast("long"), "avg_latency_ms", "p50_latency_ms", "p95_latency_ms", "p99_latency_ms")
+
+
+def streaming_sessions(spark: SparkSession, source: str, root: str, checkpoint: str, max_gap_seconds: float = 10.0,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load sessions found in the observation stream.
+
+    A late observation can join two sessions, so none is ever final. The stream
+    keeps the three columns that sessions need, in a folder per micro-batch that
+    a replay overwrites, and the sessions are found when they are asked for.
+    """
+    columns = ["approach", "observed_at", "latency_ms"]
+    stream = read_stream(spark, source, "benchmark_events", max_files_per_trigger).select(*columns)
+    q = (
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, bid: df.write.mode("overwrite").parquet(batch_path(root, bid)))
+        .trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    kept = spark.read.parquet(root) if path_exists(spark, root) else spark.createDataFrame([], BENCHMARK_EVENTS)
+    return load_sessions(kept.select(*columns), max_gap_seconds)

@@ -4,9 +4,14 @@ import datetime as dt
 import os
 import random
 
+import numpy as np
+import pytest
+
 from logtide.operators import metrics, reports, runs
 from logtide.plans import batch
 from logtide.sources import read_table
+from logtide.streaming import aggregates
+from tests.test_streaming import land, stream_dir
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -91,3 +96,32 @@ def test_run_records_match_brute_force(spark, tmp_path):
     assert sum(r["max_retained_bytes"] is not None for r in got.values()) > 3 and got["x-ever"]["avg_net_rx"] > 0
     written = batch.benchmark_run_records(spark, sf, str(tmp_path)).collect()
     assert len(written) == stored.count() and spark.read.parquet(f"{tmp_path}/run_records").count() == len(written)
+
+
+def test_load_sessions_match_brute_force_for_any_split(spark, tmp_path):
+    stored = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "benchmark_events")
+    # Made-up observations: exactly a gap apart, just over it, and a late one that joins two sessions.
+    at = lambda seconds: dt.datetime(2026, 4, 1) + dt.timedelta(seconds=seconds)
+    made = [(10**9 + i, None, "made", "1", None, at(s), ms, None, None, None) for i, (s, ms) in enumerate(
+        [(0, 1.0), (10, None), (20.000001, 3.0), (40, 5.0), (40, 5.0), (55, 6.0), (47.5, 8.0)])]
+    everything = stored.unionByName(spark.createDataFrame(made, stored.schema))
+    parts = land(spark, everything, "id", 3, f"{tmp_path}/parts")
+    for landed in (parts[:2], parts[2:]):
+        stream_dir(landed, f"{tmp_path}/landed")
+        found = aggregates.streaming_sessions(spark, f"{tmp_path}/landed", f"{tmp_path}/rows", f"{tmp_path}/ckpt", max_files_per_trigger=1)
+    want: list[list] = []
+    for r in sorted(everything.collect(), key=lambda r: (r["approach"], r["observed_at"])):
+        last = want[-1][-1] if want else None
+        if last is None or last["approach"] != r["approach"] or r["observed_at"] - last["observed_at"] > dt.timedelta(seconds=10):
+            want.append([])
+        want[-1].append(r)
+    got = {(r["approach"], r["started_at"]): r for r in found.collect()}
+    assert len(got) == len(want) and sum(r["events"] for r in got.values()) == everything.count()
+    assert [len(s) for s in want if s[0]["approach"] == "made"] == [2, 1, 4]
+    for rows in want:
+        r, ms = got[rows[0]["approach"], rows[0]["observed_at"]], sorted(x["latency_ms"] for x in rows if x["latency_ms"] is not None)
+        seconds = (rows[-1]["observed_at"] - rows[0]["observed_at"]).total_seconds()
+        assert (r["ended_at"], r["events"], r["duration_s"]) == (rows[-1]["observed_at"], len(rows), seconds)
+        assert r["events_per_s"] == (len(rows) / seconds if seconds else None)
+        for name, q in (("median_latency_ms", 0.5), ("p95_latency_ms", 0.95)):
+            assert r[name] == (pytest.approx(float(np.quantile(ms, q))) if ms else None)
