@@ -299,10 +299,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
     document with a smaller key, whether or not it is removed there. A null
     text counts as empty; a null key sorts before all others. Keys must lie
     within 47 bits: below them, some bits of the text's hash keep rows apart that repeat a key
-    with another text. Repeated rows are one document and get the same result.
+    with another text; larger ones raise an error. Repeated rows are one document and get the same result.
     """
     least_key = -(1 << (63 - TEXT_BITS))
-    key_bits = F.shiftleft(F.coalesce(F.col(key).cast("bigint"), F.lit(least_key)), TEXT_BITS)
+    number = F.coalesce(F.col(key).cast("bigint"), F.lit(least_key))
+    too_large = F.raise_error(F.concat(F.lit(f"{key} must lie within {63 - TEXT_BITS} bits: "), number))
+    key_bits = F.shiftleft(F.when(number.between(least_key, -least_key - 1), number).otherwise(too_large), TEXT_BITS)
     doc = key_bits.bitwiseOR(F.xxhash64(utf8(text)).bitwiseAND(F.lit((1 << TEXT_BITS) - 1)))
     texts = docs.select(doc.alias("doc"), utf8(text).alias("text"))
     packed = texts.select("doc", F.arrow_udf(_packed, BinaryType())(F.col("text")).alias("text"))
