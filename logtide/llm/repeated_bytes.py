@@ -7,7 +7,9 @@ further look. Neighbouring strings mostly share their anchor and travel
 together as one segment of text.
 
 Under an anchor, a segment that a smaller document has whole is repeated
-whole, which its checksum tells. Where segments differ, their texts are fetched
+whole, which its checksum tells. Where segments differ, a string they share
+reaches far to the left or to the right of the anchor, so the k-grams at half
+the distance on that side are equal too. Texts of segments for which this holds are fetched
 and compared by a Burrows-Wheeler transform. Extending all intervals of the transform backward by one
 character at a time, breadth first, gives the common prefix of neighbouring
 suffixes in order of its length; it stops at ``least``. Suffixes not separated by
@@ -25,15 +27,16 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logtide.llm.common import utf8
 
 GRAM = 16
 DOCS_PER_BATCH = 200
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 18  # small enough for the arrays of a block to stay in the processor's cache
 TEXT_BITS = 16
 PLACE_BITS = 16
+SIDE_BITS = 12  # kept of the hash of the k-gram on either side of an anchor, below the anchor's own
 BASE = 0x9E3779B97F4A7C15
 SEPARATOR = b"\xff"  # never occurs in UTF-8
 
@@ -84,7 +87,25 @@ def anchors(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray, n
         # A polynomial over the k-grams of the segment, taken as if it started at 0.
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own * power[: len(own)])])
         sums = (sums[first + count + least - GRAM] - sums[first]) * inverse[first]
-        yield i, own[at[first]].view(np.int64), first, count, sums.view(np.int64)
+        yield i, _with_sides(own, at[first], sums, (least - GRAM + 1) // 2), first, count, sums.view(np.int64)
+
+
+def _with_sides(own: np.ndarray, at: np.ndarray, checksum: np.ndarray, step: int) -> np.ndarray:
+    """The hashes of anchors, with those of the k-grams ``step`` before and after in the low bits.
+
+    Where a text has no such k-gram, the segment's checksum stands in, which other segments hardly share.
+    """
+    low = np.uint64(64 - SIDE_BITS)
+    before = np.where(at >= step, own[np.maximum(at - step, 0)], checksum) >> low
+    after = np.where(at + step < len(own), own[np.minimum(at + step, len(own) - 1)], checksum) >> low
+    high = own[at] >> np.uint64(2 * SIDE_BITS) << np.uint64(2 * SIDE_BITS)
+    return (high | before << np.uint64(SIDE_BITS) | after).view(np.int64)
+
+
+def _met(anchor: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """Which segments have a side that another one under the same anchor has."""
+    _, number, count = np.unique((anchor << SIDE_BITS) | side, return_inverse=True, return_counts=True)
+    return count[number] > 1
 
 
 def _anchor_rows(least: int):
@@ -111,8 +132,8 @@ def _segments(*columns: np.ndarray) -> pa.RecordBatch:
 def _sort_out(least: int):
     """Of segments sorted by anchor and document, those a smaller document has whole, and those to compare.
 
-    To compare are the first ones of each text under an anchor that has several
-    texts. Only such are held until the anchor ends, so a common anchor needs
+    To compare are the first ones of each text under an anchor, if another text
+    there agrees on a side. Only first ones are held until the anchor ends, so a common anchor needs
     little memory.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +144,9 @@ def _sort_out(least: int):
                 columns = [np.concatenate(c) for c in zip(held, columns)] if columns else held
             if not columns or not len(columns[0]):
                 continue
-            order = np.lexsort((columns[0], columns[2], columns[1]))
-            doc, anchor, text, place = columns = [c[order] for c in columns]
+            order = np.lexsort((columns[0], columns[2], columns[1] >> 2 * SIDE_BITS))
+            doc, sides, text, place = columns = [c[order] for c in columns]
+            anchor = sides >> 2 * SIDE_BITS
             new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
             begins = np.flatnonzero(new_anchor | np.concatenate([[True], text[1:] != text[:-1]]))
             smallest = np.repeat(doc[begins], np.diff(np.append(begins, len(doc))))
@@ -137,6 +159,9 @@ def _sort_out(least: int):
             else:
                 compare[runs[-2]:] = False
                 held = [c[runs[-2]:][~later[runs[-2]:]] for c in columns]
+            asked = np.flatnonzero(compare)
+            side = (1 << SIDE_BITS) - 1
+            compare[asked] = _met(anchor[asked], sides[asked] >> SIDE_BITS & side) | _met(anchor[asked], sides[asked] & side)
             found = later | compare
             first, whole = place[found] >> PLACE_BITS, later[found]
             last = first + (place[found] & ((1 << PLACE_BITS) - 1)) - 1 + least
@@ -150,7 +175,7 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     """Start positions of all suffixes, sorted by at least their first ``depth`` bytes."""
     key, size = _words(data), 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         if size >= depth:
             return order
         ordered = key[order]
@@ -168,18 +193,19 @@ def common_strings(data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray
     than the suffixes that follow that character do.
     """
     order = suffix_order(data, least)
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    follower = np.append(place, -1)[np.minimum(order + 1, len(order))]  # inverse of stepping back in the transform
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    follower = np.append(place, np.int32(-1))[np.minimum(order + 1, len(order))]  # inverse of stepping back in the transform
     parted = np.concatenate([[True], data[order[1:]] != data[order[:-1]]])
     open_ = np.flatnonzero(~parted)  # neighbours not yet known to differ
+    left, right = follower[open_ - 1], follower[open_]
     for _ in range(least - 1):
         if not len(open_):
             break
-        group = np.append(np.cumsum(parted), 0)  # the end of the text is a group of its own
-        differ = group[follower[open_ - 1]] != group[follower[open_]]
+        group = np.append(np.cumsum(parted, dtype=np.int32), np.int32(0))  # the end of the text is a group of its own
+        differ = group[left] != group[right]
         parted[open_[differ]] = True
-        open_ = open_[~differ]
+        open_, left, right = open_[~differ], left[~differ], right[~differ]
     return order, np.cumsum(parted)
 
 
@@ -235,10 +261,11 @@ def _ends(number: int) -> tuple[int, int]:
     return number >> 32, number & 0xFFFFFFFF
 
 
-def _packed(texts: pa.Array) -> pa.Array:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts compressed, as they are shuffled whole."""
     pack = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([pack(t.as_py()) for t in texts], pa.binary())
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([pack(t.as_py()) for t in batch.column(1)], pa.binary())], ["doc", "text"])
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,11 +273,10 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     kinds, unpack = [pa.int64(), pa.int64(), pa.int32(), pa.binary()], zstandard.ZstdDecompressor().decompress
     for batch in batches:
         out = []
-        for doc, packed, wanted in zip(*[c.to_pylist() for c in batch.columns]):
+        for doc, packed, held, ranges in zip(*[c.to_pylist() for c in batch.columns]):
             text = unpack(packed)
-            for w in wanted:
-                first, last = _ends(w["range"])
-                out.append((w["anchor"], doc, first, text[first:last]))
+            for anchor, (first, last) in zip(held, map(_ends, ranges)):
+                out.append((anchor, doc, first, text[first:last]))
         columns = list(zip(*out)) or [()] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "doc", "first", "text"])
 
@@ -277,16 +303,19 @@ def _keep(texts: pa.Array, whole: pa.Array, parts: pa.Array) -> pa.Array:
 
 
 def repeated_ranges(texts: DataFrame, packed: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """(doc, text), and the same compressed -> (doc, whole, compare) and (doc, parts).
+    """(doc, text), and the same compressed -> (doc, found) and (doc, parts).
 
-    whole are the segments that smaller documents have whole, compare those
-    that had to be compared, and parts the repeated ranges within the latter.
+    found are the segments that smaller documents have whole, and those that
+    had to be compared; parts are the repeated ranges within the latter.
     """
-    segments = texts.mapInArrow(_anchor_rows(least), SEGMENTS).repartition("anchor").sortWithinPartitions("anchor", "doc")
-    found = segments.mapInArrow(_sort_out(least), RANGES).groupBy("doc").agg(
-        F.collect_list(F.when(F.col("whole"), F.col("range"))).alias("whole"),
-        F.collect_list(F.when(~F.col("whole"), F.struct("anchor", "range"))).alias("compare"))
-    compared = packed.join(found, "doc").where(F.size("compare") > 0).select("doc", "text", "compare").mapInArrow(
+    anchor = F.shiftright("anchor", 2 * SIDE_BITS)
+    segments = texts.mapInArrow(_anchor_rows(least), SEGMENTS).repartition(anchor).sortWithinPartitions(anchor, "doc")
+    # One column for both uses, so that they share the shuffle and what comes before it.
+    found = segments.mapInArrow(_sort_out(least), RANGES).select(F.coalesce("doc", F.lit(0)).alias("doc"), "anchor", "range", "whole").groupBy(
+        "doc").agg(F.collect_list(F.struct("anchor", "range", "whole")).alias("found"))
+    unlike = F.filter("found", lambda s: ~s["whole"])
+    compared = packed.join(found, "doc").withColumn("unlike", unlike).where(F.size("unlike") > 0).select(
+        "doc", "text", F.col("unlike.anchor").alias("anchors"), F.col("unlike.range").alias("ranges")).mapInArrow(
         _cut_segments, "anchor bigint, doc bigint, first int, text binary")
     parts = compared.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare(least), "doc bigint, range bigint")
     return found, parts.groupBy("doc").agg(F.collect_list("range").alias("parts"))
@@ -307,9 +336,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
     key_bits = F.shiftleft(F.when(number.between(least_key, -least_key - 1), number).otherwise(too_large), TEXT_BITS)
     doc = key_bits.bitwiseOR(F.xxhash64(utf8(text)).bitwiseAND(F.lit((1 << TEXT_BITS) - 1)))
     texts = docs.select(doc.alias("doc"), utf8(text).alias("text"))
-    packed = texts.select("doc", F.arrow_udf(_packed, BinaryType())(F.col("text")).alias("text"))
+    # Never null, so that both joins on it ask for the same shuffle of the texts, which then runs once.
+    packed = texts.mapInArrow(_packed, "doc bigint, text binary").select(F.coalesce("doc", F.lit(0)).alias("doc"), "text")
     found, parts = repeated_ranges(texts, packed, least)
-    kept = F.arrow_udf(_keep, KEPT)(F.col("text"), F.col("whole"), F.col("parts"))
+    whole = F.transform(F.filter("found", lambda s: s["whole"]), lambda s: s["range"])
+    kept = F.arrow_udf(_keep, KEPT)(F.col("text"), whole, F.col("parts"))
     back = F.shiftright("doc", TEXT_BITS)
     return (packed.join(found, "doc", "left").join(parts, "doc", "left").withColumn("kept", kept)
             .select(F.when(back != least_key, back).alias(key), "kept.*"))

@@ -1,5 +1,9 @@
 """Empty tables, the likeness of fingerprints against a plain version, and ids that are too large."""
 
+import random
+
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import regex
 
@@ -68,3 +72,18 @@ def test_repeated_bytes_refuses_ids_it_cannot_hold(spark):
     assert repeated_bytes.remove_repeats(docs((1 << 47) - 1)).first()["doc_id"] == (1 << 47) - 1
     with pytest.raises(Exception, match="47 bits"):
         repeated_bytes.remove_repeats(docs(1 << 47)).collect()
+
+
+def test_texts_that_share_less_than_a_string_are_not_compared():
+    shared = b"sixteen and more bytes"
+    a, b, c, d = (bytes(random.Random(n).choices(range(97, 123), k=60)) for n in range(4))
+
+    def found(texts):
+        rows = pa.Table.from_arrays([pa.array([i << repeated_bytes.TEXT_BITS for i in range(len(texts))]), pa.array(texts)], ["doc", "text"])
+        segments = pa.Table.from_batches(repeated_bytes._anchor_rows(50)(rows.to_batches()))
+        ordered = segments.append_column("high", pc.shift_right(segments["anchor"], 2 * repeated_bytes.SIDE_BITS)).sort_by(
+            [("high", "ascending"), ("doc", "ascending")]).drop_columns("high")
+        return sum(b.num_rows for b in repeated_bytes._sort_out(50)(ordered.to_batches()))
+
+    assert found([a + shared + b, c + shared + d]) == 0
+    assert found([a + shared * 3 + b, c + shared * 3 + d]) > 0
