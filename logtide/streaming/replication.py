@@ -39,7 +39,7 @@ def row_changes(records: DataFrame) -> DataFrame:
     """What each record does to a row of its table, with a ``reason`` where it cannot be applied.
 
     Table and schema are the last two parts of the topic's name. Tombstones are
-    left out.
+    left out. ``value`` is kept only with a reason, as applied records need no more than their row.
     """
     names = F.split("topic", r"\.")
     read = records.where(F.col("value").isNotNull()).select(
@@ -56,7 +56,7 @@ def row_changes(records: DataFrame) -> DataFrame:
     return parsed.withColumn("id", row_id).select(
         F.try_element_at(names, F.lit(-2)).alias("schema_name"), F.try_element_at(names, F.lit(-1)).alias("table_name"), "id",
         F.when(~F.col("deleted"), F.col("env.after")).alias("row_json"), F.struct("offset", "partition").alias("position"), "deleted",
-        reason.alias("reason"), "topic", "value")
+        reason.alias("reason"), "topic", F.when(reason.isNotNull(), F.col("value")).alias("value"))
 
 
 def merge(rows: DataFrame) -> DataFrame:

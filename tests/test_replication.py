@@ -66,3 +66,9 @@ def test_copies_equal_a_plain_replay(spark, records, order):
     assert spark.read.parquet(f"{work}/ckpt/quarantine").select("topic", "offset", "partition").distinct().count() == refused >= 7
     assert replication.list_tables(spark, f"{work}/tables") == ["public.customers", "public.orders"]
     assert replication.read_copy(spark, f"{work}/tables", "public.customers").count() == sum(k[1] == "customers" for k in want)
+
+
+def test_only_refused_records_keep_their_value(records):
+    kept = replication.row_changes(records).groupBy(F.col("reason").isNotNull().alias("refused")).agg(F.count("value").alias("n"), F.count("*").alias("all"))
+    found = {r["refused"]: (r["n"], r["all"]) for r in kept.collect()}
+    assert found[False][0] == 0 < found[False][1] and found[True][0] == found[True][1] > 0
