@@ -30,6 +30,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from logtide.llm.common import stored, text_or_empty
 from logtide.llm.tokens import END_OF_TEXT, load_encoding
 
+DOCS_PER_BATCH = 500  # held at a time as text, ids and pieces
 PIECES = "key bigint, row bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PIECES_WITH_IDS = PIECES + ", ids binary"
 
@@ -49,7 +50,7 @@ def cut_pieces(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "te
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks)
-        for batch in batches:
+        for batch in (whole.slice(at, DOCS_PER_BATCH) for whole in batches for at in range(0, whole.num_rows, DOCS_PER_BATCH)):
             rows = []
             for doc, row, value in zip(*batch.columns):
                 ids = np.array([*encoding.encode_ordinary(value.as_py()), END_OF_TEXT], "<u4")
