@@ -122,7 +122,7 @@ def _anchor_rows(least: int):
 
 # place holds the first string and, in the low bits, the number of strings: few and similar bytes to shuffle.
 SEGMENTS = "doc bigint, anchor bigint, checksum bigint, place bigint"
-RANGES = "doc bigint, anchor bigint, range bigint, whole boolean"
+RANGES = "doc bigint, anchor bigint, range bigint"  # no anchor: a smaller document has the range whole
 
 
 def _segments(*columns: np.ndarray) -> pa.RecordBatch:
@@ -166,8 +166,7 @@ def _sort_out(least: int):
             first, whole = place[found] >> PLACE_BITS, later[found]
             last = first + (place[found] & ((1 << PLACE_BITS) - 1)) - 1 + least
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[found]), pa.array(np.where(whole, 0, anchor[found])), pa.array((first << 32) + last),
-                 pa.array(whole)], ["doc", "anchor", "range", "whole"])
+                [pa.array(doc[found]), pa.array(anchor[found], mask=whole), pa.array((first << 32) + last)], ["doc", "anchor", "range"])
     return run
 
 
@@ -311,9 +310,9 @@ def repeated_ranges(texts: DataFrame, packed: DataFrame, least: int) -> tuple[Da
     anchor = F.shiftright("anchor", 2 * SIDE_BITS)
     segments = texts.mapInArrow(_anchor_rows(least), SEGMENTS).repartition(anchor).sortWithinPartitions(anchor, "doc")
     # One column for both uses, so that they share the shuffle and what comes before it.
-    found = segments.mapInArrow(_sort_out(least), RANGES).select(F.coalesce("doc", F.lit(0)).alias("doc"), "anchor", "range", "whole").groupBy(
-        "doc").agg(F.collect_list(F.struct("anchor", "range", "whole")).alias("found"))
-    unlike = F.filter("found", lambda s: ~s["whole"])
+    found = segments.mapInArrow(_sort_out(least), RANGES).select(F.coalesce("doc", F.lit(0)).alias("doc"), "anchor", "range").groupBy(
+        "doc").agg(F.collect_list(F.struct("anchor", "range")).alias("found"))
+    unlike = F.filter("found", lambda s: s["anchor"].isNotNull())
     compared = packed.join(found, "doc").withColumn("unlike", unlike).where(F.size("unlike") > 0).select(
         "doc", "text", F.col("unlike.anchor").alias("anchors"), F.col("unlike.range").alias("ranges")).mapInArrow(
         _cut_segments, "anchor bigint, doc bigint, first int, text binary")
@@ -339,7 +338,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
     # Never null, so that both joins on it ask for the same shuffle of the texts, which then runs once.
     packed = texts.mapInArrow(_packed, "doc bigint, text binary").select(F.coalesce("doc", F.lit(0)).alias("doc"), "text")
     found, parts = repeated_ranges(texts, packed, least)
-    whole = F.transform(F.filter("found", lambda s: s["whole"]), lambda s: s["range"])
+    whole = F.transform(F.filter("found", lambda s: s["anchor"].isNull()), lambda s: s["range"])
     kept = F.arrow_udf(_keep, KEPT)(F.col("text"), whole, F.col("parts"))
     back = F.shiftright("doc", TEXT_BITS)
     return (packed.join(found, "doc", "left").join(parts, "doc", "left").withColumn("kept", kept)
