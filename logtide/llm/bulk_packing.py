@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from logtide.llm.common import stored, text_or_empty
 from logtide.llm.tokens import END_OF_TEXT, load_encoding
+from logtide.session import limit_batches
 
 DOCS_PER_BATCH = 500  # held at a time as text, ids and pieces
 PIECES = "key bigint, row bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -64,6 +65,7 @@ def cut_pieces(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "te
             keep = 6 + with_ids
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns[:keep], kinds)], names[:keep])
 
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col(key).cast("bigint").alias("key"), F.monotonically_increasing_id().alias("row"),
                         text_or_empty(text).alias("text"))
     return texts.mapInArrow(run, PIECES_WITH_IDS if with_ids else PIECES)

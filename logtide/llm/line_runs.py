@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
 
 from logtide.llm.common import put_back, set_aside, text_or_empty, utf8
+from logtide.session import limit_batches
 
 WINDOWS = ArrayType(StructType([
     StructField("name", BinaryType()), StructField("line", IntegerType()), StructField("last", IntegerType())]))
@@ -79,6 +80,7 @@ def _without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
 
 def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 10) -> DataFrame:
     """(key, digest, cuts): the line ranges to delete, for documents that have any."""
+    limit_batches(docs.sparkSession)
     body = F.xxhash64(text_or_empty(text))
     places = docs.select(
         F.col(key).alias("key"), body.alias("digest"), F.explode(_windows(min_words)(utf8(text))).alias("w")

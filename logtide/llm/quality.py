@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from logtide.llm.common import put_back, set_aside, utf8
+from logtide.session import limit_batches
 
 SPACES = b" \t\n\x0b\x0c\r"
 CONTINUATION = bytes(range(0x80, 0xC0))
@@ -149,6 +150,7 @@ def judge(docs: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:
     less than writing the corpus out in between.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     alone = docs.select(_features(utf8(text)).alias("_f")).select(_votes().alias("votes"))
     counted = {r["votes"]: r["n"] for r in alone.groupBy("votes").agg(F.count("*").alias("n")).collect()}
     odds = spark.createDataFrame(sorted(fit(counted).items()), "_votes string, _posterior double")

@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType
 
 from logtide.llm.common import stored, utf8
 from logtide.llm.links import components
+from logtide.session import limit_batches
 
 SEED = 42
 N_PIVOTS = 16
@@ -120,6 +121,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     back. Rows with a null key join their group but never name it, so a group
     of null keys only has a null component.
     """
+    limit_batches(docs.sparkSession)
     prints = docs.select(F.col(key).alias("key"), _fingerprints(words_per_shingle)(utf8(text)).alias("fp"))
     prints = stored(prints, "fingerprints")
     distinct = prints.groupBy("fp").agg(F.min("key").alias("first"))
